@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from urbanflux import config as C
 from urbanflux.functions.dedup import keep_first
 from urbanflux.functions.geo import UNKNOWN_CITY, city_in_text, nearest_city
-from urbanflux.functions.numeric import rint_round
 from urbanflux.functions.timeparse import parse_iso_utc
 from urbanflux.sources.air import folder_date
 
@@ -123,10 +122,18 @@ def air_clean_per_document(flat: DataFrame, pollutant_rule=pollutant_by_substrin
     return first.select("file_path", *CLEAN_COLUMNS)
 
 
+# Readings are summed as decimals (the shortest decimal text of each double), so a
+# daily mean does not depend on the order in which Spark adds partial sums.
+EXACT_VALUE = "decimal(38,10)"
+# Daily means are turned back into decimals this wide before dividing by a limit.
+EXACT_MEAN = "decimal(30,16)"
+
+
 def air_daily_stats(clean: DataFrame) -> DataFrame:
-    """Per city, date and pollutant: mean over readings, maximum and reading count."""
+    """Per city, date and pollutant: mean over readings (exact), maximum and reading count."""
+    exact_mean = F.avg(F.col("value").cast(EXACT_VALUE)).cast("double")
     return clean.groupBy("city", "date", "pollutant").agg(
-        F.avg("value").alias("avg_value"), F.max("value").alias("max_value"),
+        exact_mean.alias("avg_value"), F.max("value").alias("max_value"),
         F.count("*").alias("measurement_count"))
 
 
@@ -171,10 +178,20 @@ def city_label(city) -> F.Column:
     return F.concat(F.upper(F.substring(city, 1, 1)), F.substring(city, 2, 1 << 20))
 
 
+def percent_of_limit(mean, limit: float) -> F.Column:
+    """``mean / limit x 100`` rounded half to even to one decimal, in decimal arithmetic.
+
+    The mean is taken at its shortest decimal text, so a mean of 13.2225
+    against 15 gives exactly 88.15 and rounds to 88.2.
+    """
+    exact = mean.cast(EXACT_MEAN) / F.lit(int(limit) if float(limit).is_integer() else limit) * F.lit(100)
+    return F.bround(exact, 1).cast("double")
+
+
 def air_quality_index(wide: DataFrame, limits=C.INDEX_LIMITS) -> DataFrame:
     """Each pollutant mean as a percent of its limit (1 decimal) and the largest as the index."""
     city = F.lower(F.trim(F.col("city")))
-    ratios = [rint_round(F.col(f"avg_{p}") / F.lit(limits[p]) * 100.0, 1).alias(f"{p}_ratio") for p in C.POLLUTANTS]
+    ratios = [percent_of_limit(F.col(f"avg_{p}"), limits[p]).alias(f"{p}_ratio") for p in C.POLLUTANTS]
     out = wide.select(city.alias("city"), city_label(city).alias("city_label"),
                       *[c for c in WIDE_COLUMNS if c != "city"], *ratios)
     return out.withColumn("aqi_score", F.greatest(*[F.col(f"{p}_ratio") for p in C.POLLUTANTS]))
