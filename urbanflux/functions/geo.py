@@ -7,9 +7,10 @@ computed, centres beyond the radius are discarded and the nearest one wins.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanflux.config import CITY_CENTRES, CITY_RADIUS_KM, EARTH_RADIUS_KM
@@ -26,23 +27,77 @@ def haversine_km(lat: Column, lon: Column, lat0: float, lon0: float,
     return F.lit(2.0 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
+def _valid_point(lat: Column, lon: Column) -> Column:
+    return lat.isNotNull() & lon.isNotNull() & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
+
+
 def nearest_city(lat: Column, lon: Column,
                  centres: Sequence[tuple[str, float, float]] = CITY_CENTRES,
-                 max_km: float = CITY_RADIUS_KM) -> Column:
-    """Name of the closest centre within ``max_km``, else ``unknown``.
+                 max_km: float = CITY_RADIUS_KM, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Single-expression form of :func:`with_nearest_city`, for use inside lambdas.
+
+    Each centre's haversine term appears twice, so prefer
+    :func:`with_nearest_city` on a DataFrame where code size matters.
+    """
+    phi, lam = F.radians(lat), F.radians(lon)
+    terms = []
+    for _, c_lat, c_lon in centres:
+        s_lat = F.sin((F.lit(math.radians(c_lat)) - phi) / 2)
+        s_lon = F.sin((F.lit(math.radians(c_lon)) - lam) / 2)
+        terms.append(s_lat * s_lat + F.cos(phi) * F.lit(math.cos(math.radians(c_lat))) * s_lon * s_lon)
+    best = F.least(*terms)
+    pick = None
+    for (city, _, _), t in zip(centres, terms):
+        pick = F.when(t == best, F.lit(city)) if pick is None else pick.when(t == best, F.lit(city))
+    dist = F.lit(2.0 * radius_km) * F.atan2(F.sqrt(best), F.sqrt(F.lit(1.0) - best))
+    return F.when(_valid_point(lat, lon) & (dist <= F.lit(max_km)), pick).otherwise(F.lit(UNKNOWN_CITY))
+
+
+def with_nearest_city(df: DataFrame, lat: str, lon: str, out: str = "city",
+                      centres: Sequence[tuple[str, float, float]] = CITY_CENTRES,
+                      max_km: float = CITY_RADIUS_KM, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Add column ``out``: the nearest centre of (lat, lon) within ``max_km``, else ``unknown``.
 
     Equal distances go to the centre listed first. Null coordinates and
     coordinates outside [-90, 90] x [-180, 180] give ``unknown``; 0 is a
     real coordinate.
+
+    Centres are ranked by the haversine term ``a`` (distance is
+    ``2R atan2(sqrt(a), sqrt(1 - a))``, increasing in ``a``), so only the
+    winner's distance is computed. The per-row trigonometry is projected
+    once and shared; the result is plain arithmetic that Spark compiles into
+    the surrounding stage, with no join and no shuffle.
+    """
+    phi, lam, cos_phi = "__phi", "__lam", "__cos_phi"
+    a_cols = [f"__a{i}" for i in range(len(centres))]
+    base = df.select("*", F.radians(F.col(lat)).alias(phi), F.radians(F.col(lon)).alias(lam))
+    base = base.withColumn(cos_phi, F.cos(F.col(phi)))
+    terms = []
+    for name, (_, c_lat, c_lon) in zip(a_cols, centres):
+        s_lat = F.sin((F.lit(math.radians(c_lat)) - F.col(phi)) / 2)
+        s_lon = F.sin((F.lit(math.radians(c_lon)) - F.col(lam)) / 2)
+        terms.append((s_lat * s_lat + F.col(cos_phi) * F.lit(math.cos(math.radians(c_lat))) * s_lon * s_lon).alias(name))
+    ranked = base.select("*", *terms).withColumn("__best", F.least(*[F.col(c) for c in a_cols]))
+    pick = None
+    for (city, _, _), c in zip(centres, a_cols):
+        cond = F.col(c) == F.col("__best")
+        pick = F.when(cond, F.lit(city)) if pick is None else pick.when(cond, F.lit(city))
+    best = F.col("__best")
+    dist = F.lit(2.0 * radius_km) * F.atan2(F.sqrt(best), F.sqrt(F.lit(1.0) - best))
+    placed = F.when(_valid_point(F.col(lat), F.col(lon)) & (dist <= F.lit(max_km)), pick).otherwise(F.lit(UNKNOWN_CITY))
+    return seal(ranked, placed.alias(out)).drop(phi, lam, cos_phi, *a_cols, "__best")
+
+
+def seal(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add computed columns as the output of a one-row generator.
+
+    Filters on a projected column are pushed below the projection with the
+    column's expression copied in (Catalyst does so for ``city <> 'unknown'``
+    or a join's inferred ``city IS NOT NULL``), which multiplies the
+    generated code of large expressions. A generator's output cannot be
+    pushed through, so each expression is evaluated exactly once, here.
     """
-    candidates = F.array(*[
-        F.struct(haversine_km(lat, lon, c_lat, c_lon).alias("dist"), F.lit(i).alias("ord"), F.lit(name).alias("city"))
-        for i, (name, c_lat, c_lon) in enumerate(centres)
-    ])
-    within = F.filter(candidates, lambda c: c["dist"] <= F.lit(max_km))
-    best = F.array_min(within)["city"]
-    valid = lat.isNotNull() & lon.isNotNull() & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
-    return F.when(valid, F.coalesce(best, F.lit(UNKNOWN_CITY))).otherwise(F.lit(UNKNOWN_CITY))
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def city_in_text(text: Column, centres: Sequence[tuple[str, float, float]] = CITY_CENTRES) -> Column:

@@ -24,20 +24,13 @@ def parse_iso_utc(text: Column) -> Column:
     """ISO 8601 text to a UTC timestamp truncated to whole seconds; null when unreadable.
 
     No offset means UTC. ``2024-01-01T00:30:00+02:00`` gives 2023-12-31 22:30:00.
+    The regular expression admits only the allowed shapes; one optional-section
+    pattern then parses all of them.
     """
     t = F.trim(text)
-    ok = t.rlike(ISO_DATETIME)
-    day = F.regexp_extract(t, ISO_DATETIME, 1)
-    hm = F.regexp_extract(t, ISO_DATETIME, 2)
-    sec = F.regexp_extract(t, ISO_DATETIME, 3)
-    zone = F.regexp_extract(t, ISO_DATETIME, 5)
-    canonical = F.concat(
-        day, F.lit("T"), hm,
-        F.when(sec == "", F.lit(":00")).otherwise(sec),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
-    )
-    parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    return F.when(ok, parsed)
+    with_t = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
+    parsed = F.try_to_timestamp(with_t, F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][XXX]"))
+    return F.when(t.rlike(ISO_DATETIME), F.date_trunc("second", parsed))
 
 
 def parse_weather_time(text: Column) -> Column:
@@ -49,9 +42,9 @@ def parse_weather_time(text: Column) -> Column:
 
 def parse_bike_time(text: Column) -> Column:
     """Snapshot time ``YYYY-MM-DDTHH-MM-SSZ`` or ``YYYY-MM-DDTHH:MM:SSZ`` as UTC; else null."""
-    canonical = F.regexp_replace(text, BIKE_DATETIME, "$1 $2:$3:$4")
-    return F.when(text.rlike(BIKE_DATETIME),
-                  F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss")))
+    canonical = F.concat(F.substr(text, F.lit(1), F.lit(10)), F.lit(" "), F.substr(text, F.lit(12), F.lit(2)), F.lit(":"),
+                         F.substr(text, F.lit(15), F.lit(2)), F.lit(":"), F.substr(text, F.lit(18), F.lit(2)))
+    return F.when(text.rlike(BIKE_DATETIME), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
 def midnight_utc(day: Column) -> Column:

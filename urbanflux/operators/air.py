@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from urbanflux import config as C
 from urbanflux.functions.dedup import keep_first
-from urbanflux.functions.geo import UNKNOWN_CITY, city_in_text, nearest_city
+from urbanflux.functions.geo import UNKNOWN_CITY, city_in_text, seal, with_nearest_city
 from urbanflux.functions.timeparse import parse_iso_utc
-from urbanflux.sources.air import folder_date
+from urbanflux.sources.air import flatten_locations, folder_date
 
 CLEAN_COLUMNS = ("sensor_id", "pollutant", "timestamp", "value", "unit", "latitude", "longitude", "city", "date")
 WIDE_COLUMNS = ("city", "date", *[f"avg_{p}" for p in C.POLLUTANTS], "pollution_episode_flag")
@@ -73,51 +73,70 @@ def air_time_normalize(flat: DataFrame) -> DataFrame:
     return flat.select(*READING_KEY, reading_time(F.col("datetime"), F.col("file_path")).alias("timestamp"))
 
 
-def location_city(lat, lon, locality) -> F.Column:
-    """Nearest centre within the radius; failing that, a centre named in the locality; else null."""
-    near = nearest_city(lat, lon)
-    return F.when(near != UNKNOWN_CITY, near).otherwise(city_in_text(locality))
+def _located(documents: DataFrame, use_locality: bool = True) -> DataFrame:
+    """One row per location of every document, with its ``city``.
+
+    The city is the nearest centre within the radius (``unknown`` when none);
+    with ``use_locality``, an unknown city falls back to a centre named in the
+    locality text, else null. It is computed once per location, before the
+    sensors are exploded: a per-document step with no shuffle.
+    """
+    locs = documents.select("file_path", F.posexplode("results").alias("loc_pos", "loc")).select(
+        "file_path", F.col("loc_pos").cast("int"), "loc",
+        F.col("loc.location.coordinates.latitude").alias("__lat"),
+        F.col("loc.location.coordinates.longitude").alias("__lon"))
+    near = with_nearest_city(locs, "__lat", "__lon", "__near")
+    if use_locality:
+        city = F.when(F.col("__near") != UNKNOWN_CITY, F.col("__near")).otherwise(city_in_text(F.col("loc.location.locality")))
+    else:
+        city = F.col("__near")
+    return seal(near, city.alias("city")).drop("__lat", "__lon", "__near")
+
+
+def flatten_with_city(documents: DataFrame, use_locality: bool = True) -> DataFrame:
+    """Flattened readings (as :func:`air_flatten`) with the city of their location."""
+    return flatten_locations(_located(documents, use_locality), ("city",))
 
 
-def nearest_city_of_locations(flat: DataFrame) -> DataFrame:
+def nearest_city_of_locations(documents: DataFrame) -> DataFrame:
     """Each distinct location position with its nearest centre (or unknown)."""
-    locs = flat.select("location_id", "latitude", "longitude").distinct()
-    return locs.withColumn("city", nearest_city(F.col("latitude"), F.col("longitude")))
+    flat = flatten_with_city(documents, use_locality=False)
+    return flat.select("location_id", "latitude", "longitude", "city").distinct()
 
 
-def city_locality_fallback(flat: DataFrame) -> DataFrame:
+def city_locality_fallback(documents: DataFrame) -> DataFrame:
     """Each distinct location with a city by distance or by locality name; others dropped."""
-    locs = flat.select("location_id", "latitude", "longitude", "locality").distinct()
-    return (locs.withColumn("city", location_city(F.col("latitude"), F.col("longitude"), F.col("locality")))
+    flat = flatten_with_city(documents)
+    return (flat.select("location_id", "latitude", "longitude", "locality", "city").distinct()
             .filter(F.col("city").isNotNull()))
 
 
-def _clean_readings(flat: DataFrame, pollutant_rule=pollutant_by_substring) -> DataFrame:
-    rows = flat.select(
+def _clean_readings(placed: DataFrame, pollutant_rule=pollutant_by_substring) -> DataFrame:
+    rows = placed.select(
         *READING_KEY,
         F.col("sensor_id").cast("string").alias("sensor_id"),
         pollutant_rule(F.col("parameter_name")).alias("pollutant"),
         reading_time(F.col("datetime"), F.col("file_path")).alias("timestamp"),
-        "value", "unit", "latitude", "longitude",
-        location_city(F.col("latitude"), F.col("longitude"), F.col("locality")).alias("city"),
+        "value", "unit", "latitude", "longitude", "city",
     )
     rows = rows.filter(F.col("pollutant").isNotNull() & plausible_value(F.col("value")) & F.col("city").isNotNull())
     return rows.withColumn("date", F.to_date("timestamp"))
 
 
-def air_clean(flat: DataFrame, pollutant_rule=pollutant_by_substring) -> DataFrame:
-    """The cleaned reading table: each (sensor, pollutant, time) once across all documents.
+def air_clean(documents: DataFrame, pollutant_rule=pollutant_by_substring) -> DataFrame:
+    """The cleaned reading table from landed documents: each (sensor, pollutant, time) once.
 
-    The kept row is the one with the smallest (file_path, loc_pos, sensor_pos).
+    Repeats across documents and within one are removed; the kept row is the
+    one with the smallest (file_path, loc_pos, sensor_pos).
     """
-    rows = _clean_readings(flat, pollutant_rule)
+    rows = _clean_readings(flatten_with_city(documents), pollutant_rule)
     first = keep_first(rows, ["sensor_id", "pollutant", "timestamp"], list(READING_KEY))
     return first.select(*CLEAN_COLUMNS)
 
 
-def air_clean_per_document(flat: DataFrame, pollutant_rule=pollutant_by_substring) -> DataFrame:
+def air_clean_per_document(documents: DataFrame, pollutant_rule=pollutant_by_substring) -> DataFrame:
     """Cleaned readings deduplicated inside each document only (repeats across documents stay)."""
-    rows = _clean_readings(flat, pollutant_rule)
+    rows = _clean_readings(flatten_with_city(documents), pollutant_rule)
     first = keep_first(rows, ["file_path", "sensor_id", "pollutant", "timestamp"], ["loc_pos", "sensor_pos"])
     return first.select("file_path", *CLEAN_COLUMNS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from urbanflux import config as C
 from urbanflux.functions.dedup import keep_first
-from urbanflux.functions.geo import UNKNOWN_CITY, nearest_city
+from urbanflux.functions.geo import UNKNOWN_CITY, with_nearest_city
 from urbanflux.functions.numeric import half_even_fraction, half_even_quotient
 from urbanflux.functions.timeparse import parse_bike_time
 
@@ -163,9 +163,8 @@ def city_daily_bikes(filled: DataFrame) -> DataFrame:
     Critical stations were nearly empty or nearly full at least once that day.
     """
     rows = filled.filter(F.col("timestamp").isNotNull()).select(
-        nearest_city(F.col("latitude"), F.col("longitude")).alias("city"),
-        F.to_date("timestamp").alias("date"), "station_id", "fill_milli",
-    ).filter(F.col("city") != UNKNOWN_CITY)
+        "latitude", "longitude", F.to_date("timestamp").alias("date"), "station_id", "fill_milli")
+    rows = with_nearest_city(rows, "latitude", "longitude").filter(F.col("city") != UNKNOWN_CITY)
     critical = (F.col("fill_milli") < EMPTY_BELOW_MILLI) | (F.col("fill_milli") > FULL_ABOVE_MILLI)
     agg = rows.groupBy("city", "date").agg(
         F.sum("fill_milli").alias("s_fill"), F.count("*").alias("n"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from urbanflux import config as C
 from urbanflux.functions.dedup import keep_first
-from urbanflux.functions.geo import UNKNOWN_CITY, nearest_city
+from urbanflux.functions.geo import UNKNOWN_CITY, with_nearest_city
 from urbanflux.functions.numeric import half_even_quotient, rint_round, safe_corr, tenths
 from urbanflux.functions.text import integer_field
 from urbanflux.functions.timeparse import parse_weather_time
@@ -251,9 +251,8 @@ def weather_station_cities(catalog: DataFrame) -> DataFrame:
     first = keyed.groupBy("station_id").agg(F.min(F.struct(
         F.col("lat").isNull().alias("lat_missing"), F.col("lat"), F.col("lon").isNull().alias("lon_missing"),
         F.col("lon"))).alias("p"))
-    lat, lon = F.col("p.lat"), F.col("p.lon")
-    return first.select("station_id", lat.alias("latitude"), lon.alias("longitude"),
-                        nearest_city(lat, lon).alias("city"))
+    placed = first.select("station_id", F.col("p.lat").alias("latitude"), F.col("p.lon").alias("longitude"))
+    return with_nearest_city(placed, "latitude", "longitude")
 
 
 def observations_by_city(clean: DataFrame, station_cities: DataFrame) -> DataFrame:

@@ -10,13 +10,17 @@ from urbanflux.sources import air as S
 from urbanflux.sources.tables import load
 
 
-def flat(spark: SparkSession, base: str) -> DataFrame:
+def documents(spark: SparkSession, base: str) -> DataFrame:
     apply_required_conf(spark)
-    return S.air_flatten(load(spark, base, "air_snapshots"))
+    return load(spark, base, "air_snapshots")
+
+
+def flat(spark: SparkSession, base: str) -> DataFrame:
+    return S.air_flatten(documents(spark, base))
 
 
 def clean_table(spark: SparkSession, base: str) -> DataFrame:
-    return A.air_clean(flat(spark, base))
+    return A.air_clean(documents(spark, base))
 
 
 def exceedance_table(spark: SparkSession, base: str) -> DataFrame:
@@ -64,12 +68,12 @@ def air_time_normalize(spark: SparkSession, base: str) -> DataFrame:
 
 def nearest_city(spark: SparkSession, base: str) -> DataFrame:
     """Air locations with their nearest city centre."""
-    return A.nearest_city_of_locations(flat(spark, base))
+    return A.nearest_city_of_locations(documents(spark, base))
 
 
 def city_locality_fallback(spark: SparkSession, base: str) -> DataFrame:
     """Air locations placed by distance or by locality name."""
-    return A.city_locality_fallback(flat(spark, base))
+    return A.city_locality_fallback(documents(spark, base))
 
 
 def air_clean(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +83,7 @@ def air_clean(spark: SparkSession, base: str) -> DataFrame:
 
 def air_clean_per_document(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned readings deduplicated per document only."""
-    return A.air_clean_per_document(flat(spark, base))
+    return A.air_clean_per_document(documents(spark, base))
 
 
 def air_daily_stats(spark: SparkSession, base: str) -> DataFrame:

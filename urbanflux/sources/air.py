@@ -42,19 +42,25 @@ def air_flatten(documents: DataFrame) -> DataFrame:
     per-document (narrow) step with no shuffle.
     """
     locs = documents.select("file_path", F.posexplode("results").alias("loc_pos", "loc"))
-    readings = locs.select("file_path", "loc_pos", "loc.location",
-                           F.posexplode("loc.sensors").alias("sensor_pos", "s"))
+    return flatten_locations(locs.select("file_path", F.col("loc_pos").cast("int"), "loc"))
+
+
+def flatten_locations(locs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Explode per-location rows (``file_path``, ``loc_pos``, ``loc`` struct and
+    the ``extra`` columns) into one row per sensor reading."""
+    readings = locs.select("file_path", "loc_pos", "loc", *extra, F.posexplode("loc.sensors").alias("sensor_pos", "s"))
     return readings.select(
         "file_path",
-        F.col("loc_pos").cast("int"),
+        "loc_pos",
         F.col("sensor_pos").cast("int"),
-        F.col("location.id").alias("location_id"),
-        F.col("location.locality").alias("locality"),
-        F.col("location.coordinates.latitude").alias("latitude"),
-        F.col("location.coordinates.longitude").alias("longitude"),
+        F.col("loc.location.id").alias("location_id"),
+        F.col("loc.location.locality").alias("locality"),
+        F.col("loc.location.coordinates.latitude").alias("latitude"),
+        F.col("loc.location.coordinates.longitude").alias("longitude"),
         F.col("s.id").alias("sensor_id"),
         F.col("s.parameter.name").alias("parameter_name"),
         F.col("s.parameter.units").alias("unit"),
         F.col("s.value").alias("value"),
         F.col("s.datetime").alias("datetime"),
+        *extra,
     )
