@@ -139,3 +139,19 @@ def city_partition_scan(spark: SparkSession, base: str, city: str = "lyon") -> D
     lake = _setup(spark, base, "city_partition_scan")
     J.air_bronze_to_silver(spark, load(spark, base, "air_snapshots"), lake)
     return J.read_air_silver_city(spark, lake, city)
+
+
+def weather_incremental_ingest(spark: SparkSession, base: str, batch_files: int = 8) -> DataFrame:
+    """Clean landed weather files incrementally, oldest first, stopping once and resuming.
+
+    The first call commits two batches and stops; the second resumes after
+    the last committed file and finishes. The result is the per-partition
+    summary of the cleaned layer, the same as a single full run.
+    """
+    from urbanflux.streaming import weather as SWI
+
+    lake = _setup(spark, base, "weather_incremental_ingest")
+    files, lines = load(spark, base, "weather_files"), load(spark, base, "weather_lines")
+    SWI.ingest_pending(spark, files, lines, lake, batch_files=batch_files, max_batches=2)
+    SWI.ingest_pending(spark, files, lines, lake, batch_files=batch_files)
+    return SWI.silver_summary(spark, lake)
