@@ -80,29 +80,32 @@ def weather_clean(scan: DataFrame) -> DataFrame:
 def temperature_anomalies(clean: DataFrame, n_sigma: float = 2.0) -> DataFrame:
     """Readings more than ``n_sigma`` sample deviations from their calendar month's mean.
 
-    Month statistics pool all stations and years. The statistics table has
-    at most twelve rows, so it is broadcast to the readings.
+    Month statistics pool all stations and years. Readings are first
+    reduced to a histogram of (year, month, temperature) -> count, with
+    partial aggregation on the map side; temperatures carry one decimal, so
+    the histogram has at most a few thousand rows per month whatever the
+    number of readings. Month statistics (a window over that small table,
+    sums over exact tenths) and the anomalous readings are derived from it,
+    so the observations are read once and never joined back.
     """
-    t = clean.filter(F.col("temperature").isNotNull()).select(
-        F.year("timestamp").alias("year"), F.month("timestamp").alias("month"),
-        "temperature", tenths(F.col("temperature")).alias("t10"))
-    # Mean and sample variance from exact integer sums of tenths.
-    stats = t.groupBy("month").agg(
-        F.count("*").alias("n"), F.sum("t10").cast("decimal(38,0)").alias("s"),
-        F.sum(F.col("t10") * F.col("t10")).cast("decimal(38,0)").alias("ss"))
-    stats = stats.filter(F.col("n") >= 2).select(
-        "month",
-        (F.col("s") / F.col("n") / 10.0).cast("double").alias("mu"),
-        (F.sqrt(((F.col("ss") * F.col("n") - F.col("s") * F.col("s")) / (F.col("n") * (F.col("n") - 1)))
-                .cast("double")) / 10.0).alias("sigma"))
-    flagged = t.join(F.broadcast(stats), "month").filter(
-        (F.col("temperature") < F.col("mu") - n_sigma * F.col("sigma"))
-        | (F.col("temperature") > F.col("mu") + n_sigma * F.col("sigma")))
+    hist = (clean.filter(F.col("temperature").isNotNull())
+            .groupBy(F.year("timestamp").alias("year"), F.month("timestamp").alias("month"), "temperature")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("t10", tenths(F.col("temperature"))))
+    month = Window.partitionBy("month")
+    cnt = F.sum("n").over(month)
+    s = F.sum(F.col("n") * F.col("t10")).over(month).cast("decimal(38,0)")
+    ss = F.sum(F.col("n") * F.col("t10") * F.col("t10")).over(month).cast("decimal(38,0)")
+    with_stats = hist.select("*", cnt.alias("cnt"), s.alias("s"), ss.alias("ss")).filter(F.col("cnt") >= 2)
+    mu = (F.col("s") / F.col("cnt") / 10.0).cast("double")
+    sigma = F.sqrt(((F.col("ss") * F.col("cnt") - F.col("s") * F.col("s")) / (F.col("cnt") * (F.col("cnt") - 1)))
+                   .cast("double")) / 10.0
+    flagged = with_stats.filter((F.col("temperature") < mu - n_sigma * sigma) | (F.col("temperature") > mu + n_sigma * sigma))
     return flagged.groupBy("year", "month").agg(
-        F.count("*").alias("n_anomalies"),
+        F.sum("n").alias("n_anomalies"),
         F.min("temperature").alias("min_temp"),
         F.max("temperature").alias("max_temp"),
-        (F.sum("t10") / F.count("*") / 10.0).alias("avg_temp"),
+        (F.sum(F.col("n") * F.col("t10")) / F.sum("n") / 10.0).alias("avg_temp"),
     ).select(F.col("year").cast("int"), F.col("month").cast("int"), "n_anomalies", "min_temp", "max_temp", "avg_temp")
 
 
