@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanflux.config import WEATHER_HISTORY_YEARS
+from urbanflux.functions.geo import seal
 from urbanflux.functions.text import csv_tokens, strip_ws, unquote, zero_pad
 
 # Raw columns the cleaner reads, by header name, and their output names.
@@ -52,18 +53,18 @@ def lines_with_header(lines: DataFrame) -> DataFrame:
     """Every non-blank data line (line_no >= 1), split into raw fields, with its file's header.
 
     Adds ``tokens`` (the raw fields of the line), ``n_fields`` and the header
-    columns of :func:`file_headers`. Lines are split before the join so the
-    split runs once per line. The header table has one row per landed file,
-    which grows with the station count, so it is not broadcast: lines are
-    hash-partitioned by file and joined to a per-task hash table of headers.
-    That one shuffle also clusters the lines by file for the per-file
-    deduplication, which then needs no exchange of its own.
+    columns of :func:`file_headers`. The header table has one row per landed
+    file, which grows with the station count, so it is not broadcast: lines
+    are hash-partitioned by file and joined to a per-task hash table of
+    headers. That one shuffle also clusters the lines by file for the
+    per-file deduplication, which then needs no exchange of its own. Lines
+    are split after the shuffle, in parallel over all tasks, inside a
+    one-row generator so that filters on the fields cannot be pushed into
+    the join and split the line a second time.
     """
-    tokens = csv_tokens(F.col("line"))
-    data = (lines.filter((F.col("line_no") >= 1) & F.col("line").rlike(r"\S"))
-            .select("file_path", "line_no", tokens.alias("tokens"))
-            .withColumn("n_fields", F.size("tokens")))
-    return data.join(file_headers(lines).hint("shuffle_hash"), "file_path", "inner")
+    data = lines.filter((F.col("line_no") >= 1) & F.col("line").rlike(r"\S")).select("file_path", "line_no", "line")
+    joined = data.join(file_headers(lines).hint("shuffle_hash"), "file_path", "inner")
+    return seal(joined, csv_tokens(F.col("line")).alias("tokens")).drop("line").withColumn("n_fields", F.size("tokens"))
 
 
 def weather_csv_scan(lines: DataFrame) -> DataFrame:
