@@ -111,7 +111,14 @@ def city_locality_fallback(documents: DataFrame) -> DataFrame:
             .filter(F.col("city").isNotNull()))
 
 
-def _clean_readings(placed: DataFrame, pollutant_rule=pollutant_by_substring) -> DataFrame:
+def clean_readings(documents: DataFrame, pollutant_rule=pollutant_by_substring) -> DataFrame:
+    """Every reading that survives cleaning, before deduplication, with its source position.
+
+    Tracked pollutant, plausible value, a city by distance or locality, and
+    the UTC reading time (or the document's folder date); ``date`` is the
+    UTC date of that time.
+    """
+    placed = flatten_with_city(documents)
     rows = placed.select(
         *READING_KEY,
         F.col("sensor_id").cast("string").alias("sensor_id"),
@@ -129,14 +136,14 @@ def air_clean(documents: DataFrame, pollutant_rule=pollutant_by_substring) -> Da
     Repeats across documents and within one are removed; the kept row is the
     one with the smallest (file_path, loc_pos, sensor_pos).
     """
-    rows = _clean_readings(flatten_with_city(documents), pollutant_rule)
+    rows = clean_readings(documents, pollutant_rule)
     first = keep_first(rows, ["sensor_id", "pollutant", "timestamp"], list(READING_KEY))
     return first.select(*CLEAN_COLUMNS)
 
 
 def air_clean_per_document(documents: DataFrame, pollutant_rule=pollutant_by_substring) -> DataFrame:
     """Cleaned readings deduplicated inside each document only (repeats across documents stay)."""
-    rows = _clean_readings(flatten_with_city(documents), pollutant_rule)
+    rows = clean_readings(documents, pollutant_rule)
     first = keep_first(rows, ["file_path", "sensor_id", "pollutant", "timestamp"], ["loc_pos", "sensor_pos"])
     return first.select("file_path", *CLEAN_COLUMNS)
 

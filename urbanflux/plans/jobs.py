@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanflux.functions.dedup import keep_first
 from urbanflux.operators import air as A
 from urbanflux.operators import bikes as B
 from urbanflux.operators import cross as X
@@ -113,8 +114,8 @@ def bike_bronze_to_silver(spark: SparkSession, records: DataFrame, lake: Lake) -
 
 def air_silver_rows(documents: DataFrame) -> DataFrame:
     """Cleaned readings with the document they were kept from, in the Silver layout."""
-    rows = A._clean_readings(A.flatten_with_city(documents))
-    first = A.keep_first(rows, ["sensor_id", "pollutant", "timestamp"], list(A.READING_KEY))
+    rows = A.clean_readings(documents)
+    first = keep_first(rows, ["sensor_id", "pollutant", "timestamp"], list(A.READING_KEY))
     return first.select(*SILVER_AIR.fieldNames())
 
 

@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from urbanflux.operators import bikes as B
 from urbanflux.plans import jobs as J
-from urbanflux.plans.layers import Lake
+from urbanflux.plans.layers import SILVER_BIKES, Lake
+from urbanflux.sinks.documents import write_snapshot_documents
+from urbanflux.sinks.files import read_layer, write_partitions
 from urbanflux.session import apply_required_conf, lake_dir
 from urbanflux.sources import bikes as SB
 from urbanflux.sources.tables import LANDED_TABLES, load
+from urbanflux.streaming import weather as SWI
 
 
 def _setup(spark: SparkSession, base: str, job: str) -> Lake:
@@ -44,9 +48,9 @@ def silver_partitioned_sink(spark: SparkSession, base: str) -> DataFrame:
     """Write all three Silver layers and list every written partition with its row count."""
     lake = _setup(spark, base, "silver_partitioned_sink")
     J.write_weather_silver(load(spark, base, "weather_lines"), lake)
-    J.write_partitions(J.bike_silver_rows(SB.bike_snapshot_scan(load(spark, base, "bike_snapshots"))),
+    write_partitions(J.bike_silver_rows(SB.bike_snapshot_scan(load(spark, base, "bike_snapshots"))),
                        lake.silver_bikes, ["date", "snapshot_id"], ["station_id"])
-    J.write_partitions(J.air_silver_rows(load(spark, base, "air_snapshots")), lake.silver_air,
+    write_partitions(J.air_silver_rows(load(spark, base, "air_snapshots")), lake.silver_air,
                        ["city", "date", "file_path"], ["sensor_id"])
     return J.silver_partitions(spark, lake)
 
@@ -85,9 +89,9 @@ def air_silver_to_gold(spark: SparkSession, base: str) -> DataFrame:
 
 def _clean_all(spark: SparkSession, base: str, lake: Lake) -> None:
     J.write_weather_silver(load(spark, base, "weather_lines"), lake)
-    J.write_partitions(J.bike_silver_rows(SB.bike_snapshot_scan(load(spark, base, "bike_snapshots"))),
+    write_partitions(J.bike_silver_rows(SB.bike_snapshot_scan(load(spark, base, "bike_snapshots"))),
                        lake.silver_bikes, ["date", "snapshot_id"], ["station_id"])
-    J.write_partitions(J.air_silver_rows(load(spark, base, "air_snapshots")), lake.silver_air,
+    write_partitions(J.air_silver_rows(load(spark, base, "air_snapshots")), lake.silver_air,
                        ["city", "date", "file_path"], ["sensor_id"])
 
 
@@ -110,7 +114,7 @@ def bronze_json_sink(spark: SparkSession, base: str) -> DataFrame:
     lake = _setup(spark, base, "bronze_json_sink")
     records = SB.bike_snapshot_flatten(load(spark, base, "bike_network_polls"),
                                        SB.bike_network_filter(load(spark, base, "bike_networks")))
-    J.write_snapshot_documents(records, lake.bronze_velos)
+    write_snapshot_documents(records, lake.bronze_velos)
     return J.landed_documents(spark, lake)
 
 
@@ -131,7 +135,7 @@ def layer_union_scan(spark: SparkSession, base: str) -> DataFrame:
     """Write the Silver bike layer, then read every file of it back as one table by column name."""
     lake = _setup(spark, base, "layer_union_scan")
     J.bike_bronze_to_silver(spark, SB.bike_snapshot_scan(load(spark, base, "bike_snapshots")), lake)
-    return J.read_layer(spark, lake.silver_bikes, J.SILVER_BIKES).select(*J.B.CLEAN_COLUMNS)
+    return read_layer(spark, lake.silver_bikes, SILVER_BIKES).select(*B.CLEAN_COLUMNS)
 
 
 def city_partition_scan(spark: SparkSession, base: str, city: str = "lyon") -> DataFrame:
@@ -148,8 +152,6 @@ def weather_incremental_ingest(spark: SparkSession, base: str, batch_files: int
     the last committed file and finishes. The result is the per-partition
     summary of the cleaned layer, the same as a single full run.
     """
-    from urbanflux.streaming import weather as SWI
-
     lake = _setup(spark, base, "weather_incremental_ingest")
     files, lines = load(spark, base, "weather_files"), load(spark, base, "weather_lines")
     SWI.ingest_pending(spark, files, lines, lake, batch_files=batch_files, max_batches=2)

@@ -67,7 +67,7 @@ def clean_bike_batch(landed: DataFrame) -> DataFrame:
 
 def clean_air_batch(landed: DataFrame) -> DataFrame:
     """Batch cleaner applied to one micro-batch of landed air documents (before deduplication)."""
-    return A._clean_readings(A.flatten_with_city(landed))
+    return A.clean_readings(landed)
 
 
 def _start(spark: SparkSession, source: DataFrame, handle, checkpoint: str, available_now: bool,
