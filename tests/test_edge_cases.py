@@ -195,6 +195,7 @@ def test_bike_clean_rules(spark):
         ("s0", 5, "a", "2024-01-01T10-05-07Z", 45.0, 4.0, 9, 9),
         ("s0", 0, "e", "bad", 45.0, 4.0, 1, 1),
         ("s0", 1, "f", "bad", 45.0, 4.0, 2, 2),
+        ("s0", 2, "g", "2024-01-01T10:05-07Z", 45.0, 4.0, 1, 3),
     ], "snapshot_id string, pos int, station_id string, timestamp string, latitude double, longitude double, "
        "bikes_available int, free_slots int").withColumn("station_name", F.lit("n")) \
         .withColumn("reseau", F.lit("r")).withColumn("ville", F.lit("v"))
@@ -204,6 +205,7 @@ def test_bike_clean_rules(spark):
         ("a", dt.datetime(2024, 1, 1, 10, 5, 7), 9, 9, 18),
         ("e", None, 1, 1, 2),
         ("f", None, 2, 2, 4),
+        ("g", None, 1, 3, 4),
     ]
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from compare import same_rows
 from urbanflux.operators import bikes as B
 from urbanflux.plans import air, bikes, jobs as J, runs, weather
-from urbanflux.plans.layers import SILVER_BIKES, Lake
+from urbanflux.operators import weather as W
+from urbanflux.plans.layers import SILVER_BIKES, SILVER_WEATHER, Lake
 from urbanflux.sinks.documents import read_snapshot_documents, write_snapshot_documents
 from urbanflux.sinks.files import read_layer, write_partitions
 from urbanflux.sources import bikes as SB
@@ -160,3 +161,25 @@ def test_run_wrappers_write_under_shared_folder(spark, folder):
     assert sum(r["n_records"] for r in out) == flat.count()
     assert {r["snapshot_file"] for r in out} == {
         f"velos/snapshot_{r['timestamp']}.json" for r in flat.select("timestamp").distinct().collect()}
+
+
+def test_cross_table_refresh_equals_batch(spark, folder, tmp_path):
+    from urbanflux.plans import cross
+    from urbanflux.streaming import cross as SC
+
+    lake = Lake(str(tmp_path / "lake"))
+    J.write_weather_silver(load(spark, folder, "weather_lines"), lake)
+    weather_rows = read_layer(spark, lake.silver_weather, SILVER_WEATHER).select(*W.CLEAN_COLUMNS)
+    daily = W.city_daily_weather(W.observations_by_city(weather_rows, W.weather_station_cities(
+        load(spark, folder, "station_catalog"))))
+    bikes_landed = load(spark, folder, "bike_snapshots").select(*SI.BIKE_LANDED.fieldNames()).randomSplit([0.5, 0.5], 1)
+    air_landed = load(spark, folder, "air_snapshots").select(*SI.AIR_LANDED.fieldNames()).randomSplit([0.5, 0.5], 2)
+    root = str(tmp_path)
+    for b, a in zip(bikes_landed, air_landed):
+        b.write.mode("append").parquet(f"{root}/landing/bikes")
+        a.write.mode("append").parquet(f"{root}/landing/air")
+        for q in SC.start_city_daily_refresh(spark, f"{root}/landing/bikes", f"{root}/landing/air", daily,
+                                             f"{root}/bikes", f"{root}/air", f"{root}/cross", f"{root}/ckpt"):
+            q.awaitTermination()
+    got = SC.read_cross_table(spark, f"{root}/cross").collect()
+    assert same_rows(got, cross.city_daily_defaults(spark, folder).collect())[0]

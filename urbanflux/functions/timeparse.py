@@ -17,7 +17,7 @@ ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d
 WEATHER_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$"
 
 # Bike snapshot time: YYYY-MM-DDTHH-MM-SSZ, or with colons.
-BIKE_DATETIME = r"^(\d{4}-\d{2}-\d{2})T(\d{2})[-:](\d{2})[-:](\d{2})Z$"
+BIKE_DATETIME = r"^\d{4}-\d{2}-\d{2}T(\d{2}-\d{2}-\d{2}|\d{2}:\d{2}:\d{2})Z$"
 
 
 def parse_iso_utc(text: Column) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from urbanflux import config as C
 from urbanflux.plans import sql_parts as P
 
-_BIKE_TIME = r"^(\d{4}-\d{2}-\d{2})T(\d{2})[-:](\d{2})[-:](\d{2})Z$"
+_BIKE_TIME = r"^\d{4}-\d{2}-\d{2}T(\d{2}-\d{2}-\d{2}|\d{2}:\d{2}:\d{2})Z$"
 _EMPTY = round(C.BIKE_EMPTY_BELOW * 1000)
 _FULL = round(C.BIKE_FULL_ABOVE * 1000)
 _FIELDS = "station_id, station_name, latitude, longitude, bikes_available, free_slots, reseau, ville, timestamp"
@@ -21,7 +21,8 @@ BIKE_CLEAN_CTE = BIKE_RECORDS_CTE + f""",
 bike_kept AS (
   SELECT snapshot_id, pos, station_id,
          CASE WHEN regexp_matches(timestamp, '{_BIKE_TIME}')
-              THEN try_strptime(regexp_replace(timestamp, '{_BIKE_TIME}', '\\1 \\2:\\3:\\4'), '%Y-%m-%d %H:%M:%S') END AS ts,
+              THEN try_strptime(substr(timestamp, 1, 10) || ' ' || substr(timestamp, 12, 2) || ':' ||
+                                substr(timestamp, 15, 2) || ':' || substr(timestamp, 18, 2), '%Y-%m-%d %H:%M:%S') END AS ts,
          station_name, latitude, longitude,
          coalesce(bikes_available, 0) AS bikes_available, coalesce(free_slots, 0) AS free_slots, reseau, ville
   FROM bike_records
