@@ -256,3 +256,11 @@ def test_plans_have_no_python_udfs(spark, data_root):
     for fn in (weather.city_daily_weather, bikes.city_daily_bikes, air.air_quality_index, cross.city_daily_defaults):
         plan = fn(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_station_hour_coverage(spark):
+    obs = spark.createDataFrame(
+        [("A", dt.datetime(2024, 3, 1, 10, 0)), ("A", dt.datetime(2024, 3, 1, 10, 50)), ("A", dt.datetime(2024, 3, 1, 11, 0)),
+         ("A", dt.datetime(2023, 3, 1, 11, 0))], "station_id string, timestamp timestamp")
+    got = sorted(rows(W.station_hour_coverage(obs), "year", "n_hours", "expected_hours", "n_observations"))
+    assert got == [(2023, 1, 8760, 1), (2024, 2, 8784, 3)]

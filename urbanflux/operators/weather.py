@@ -308,3 +308,22 @@ def city_daily_weather(by_city: DataFrame) -> DataFrame:
 def city_extreme_days(by_city: DataFrame) -> DataFrame:
     """Extreme weather days per city, from the stations placed in each city."""
     return daily_extremes(by_city, ("city", "date"))
+
+
+def station_hour_coverage(clean: DataFrame) -> DataFrame:
+    """Per station and calendar year (UTC): how many hours of the year have an observation.
+
+    ``n_hours`` counts distinct clock hours with at least one reading,
+    ``expected_hours`` is the length of the year in hours (8760 or 8784),
+    ``coverage`` their ratio, and ``n_observations`` the readings behind it.
+    Gaps bias daily means, so low coverage flags stations to weigh or drop.
+    """
+    hours = clean.select("station_id", F.year("timestamp").alias("year"),
+                         F.date_trunc("hour", "timestamp").alias("hour"))
+    agg = hours.groupBy("station_id", "year").agg(
+        F.count_distinct("hour").alias("n_hours"), F.count(F.lit(1)).alias("n_observations"))
+    year_start = F.make_date(F.col("year"), F.lit(1), F.lit(1))
+    next_start = F.make_date(F.col("year") + 1, F.lit(1), F.lit(1))
+    expected = (F.datediff(next_start, year_start) * 24).cast("long")
+    return agg.select("station_id", F.col("year").cast("int"), "n_hours", expected.alias("expected_hours"),
+                      (F.col("n_hours") / expected).alias("coverage"), "n_observations")

@@ -117,3 +117,8 @@ def city_daily_weather(spark: SparkSession, base: str) -> DataFrame:
 def city_extreme_days(spark: SparkSession, base: str) -> DataFrame:
     """Extreme weather days per city."""
     return W.city_extreme_days(by_city_table(spark, base))
+
+
+def station_hour_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each year's hours with an observation, per station."""
+    return W.station_hour_coverage(clean_table(spark, base))

@@ -199,3 +199,12 @@ city_daily_weather AS (
 )"""
 
 CITY_DAILY_WEATHER = f"WITH {CITY_DAILY_WEATHER_CTE} SELECT * FROM city_daily_weather"
+
+STATION_HOUR_COVERAGE = f"""WITH {WEATHER_CLEAN_CTE}
+SELECT station_id, CAST(year AS INTEGER) AS year, n_hours,
+       CAST(datediff('day', make_date(year, 1, 1), make_date(year + 1, 1, 1)) * 24 AS BIGINT) AS expected_hours,
+       n_hours / (datediff('day', make_date(year, 1, 1), make_date(year + 1, 1, 1)) * 24.0) AS coverage,
+       n_observations
+FROM (SELECT station_id, year(timestamp) AS year, count(DISTINCT date_trunc('hour', timestamp)) AS n_hours,
+             count(*) AS n_observations
+      FROM weather_clean GROUP BY station_id, year(timestamp)) c"""
