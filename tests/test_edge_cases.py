@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from urbanflux.functions.dedup import keep_first
-from urbanflux.functions.geo import with_nearest_city
+from urbanflux.functions.geo import haversine_km, with_nearest_city
 from urbanflux.operators import air as A
 from urbanflux.operators import bikes as B
 from urbanflux.operators import cross as X
@@ -264,3 +264,9 @@ def test_station_hour_coverage(spark):
          ("A", dt.datetime(2023, 3, 1, 11, 0))], "station_id string, timestamp timestamp")
     got = sorted(rows(W.station_hour_coverage(obs), "year", "n_hours", "expected_hours", "n_observations"))
     assert got == [(2023, 1, 8760, 1), (2024, 2, 8784, 3)]
+
+
+def test_haversine_distances(spark):
+    pts = spark.createDataFrame([(48.8566 + 0.26, 2.3522), (48.8566 + 0.27, 2.3522)], "lat double, lon double")
+    got = [r[0] for r in pts.select(haversine_km(F.col("lat"), F.col("lon"), 48.8566, 2.3522)).collect()]
+    assert got == [pytest.approx(28.91, abs=0.01), pytest.approx(30.02, abs=0.01)]

@@ -45,8 +45,3 @@ def parse_bike_time(text: Column) -> Column:
     canonical = F.concat(F.substr(text, F.lit(1), F.lit(10)), F.lit(" "), F.substr(text, F.lit(12), F.lit(2)), F.lit(":"),
                          F.substr(text, F.lit(15), F.lit(2)), F.lit(":"), F.substr(text, F.lit(18), F.lit(2)))
     return F.when(text.rlike(BIKE_DATETIME), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss")))
-
-
-def midnight_utc(day: Column) -> Column:
-    """Midnight UTC of a date (the session time zone is UTC)."""
-    return F.to_timestamp(day)

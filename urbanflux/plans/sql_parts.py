@@ -71,7 +71,3 @@ def case_map(expr: str, mapping: dict, quote_values: bool = True) -> str:
         return f"'{x}'" if quote_values and isinstance(x, str) else repr(float(x)) if isinstance(x, (int, float)) else str(x)
     whens = " ".join(f"WHEN {expr} = '{k}' THEN {v(val)}" for k, val in mapping.items())
     return f"(CASE {whens} END)"
-
-
-def values_rows(rows) -> str:
-    return ", ".join("(" + ", ".join(f"'{x}'" if isinstance(x, str) else repr(x) for x in r) + ")" for r in rows)
