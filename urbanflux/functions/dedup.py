@@ -1,12 +1,12 @@
 """Keep-first deduplication that survives hot keys.
 
 ``keep_first`` keeps, for each key, the row with the smallest ordering
-tuple. It is written as a grouped ``min`` over a struct whose leading
-fields are the ordering columns, so Spark aggregates partially on the map
-side: a key repeated millions of times (a stuck sensor, a re-landed file)
-is collapsed to one row per map task before the shuffle instead of being
-sent whole to a single task, as a ``row_number`` window would do.
-Null keys group together, so null equals null.
+tuple. It is written as a grouped aggregation (``min`` of the ordering
+tuple and ``min_by`` of every other column), so Spark aggregates partially
+on the map side: a key repeated millions of times (a stuck sensor, a
+re-landed file) is collapsed to one row per map task before the shuffle
+instead of being sent whole to a single task, as a ``row_number`` window
+would do. Null keys group together, so null equals null.
 """
 
 from __future__ import annotations
@@ -20,34 +20,24 @@ from pyspark.sql import types as T
 _WINNER = "__first"
 
 
-_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
-                T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType)
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the one with the smallest ``order`` (ascending, nulls first).
 
-    The output has the input's columns in the input's order. When there is
-    a single non-null integral ordering column and every other column is
-    fixed-width, the winner's columns are taken with ``min_by`` so the
-    aggregation runs hash-based; otherwise a struct ``min`` (sort-based) is used.
+    The output has the input's columns in the input's order. Each other
+    column is taken with its own ``min_by`` over the ordering tuple, so when
+    a consumer needs only some columns Catalyst drops the rest from the
+    aggregation, the shuffle and the scan. Rows with equal ordering tuples
+    must be copies of each other (as landed records with the same position
+    are); otherwise columns could come from different copies.
     """
     payload = [c for c in df.columns if c not in keys and c not in order]
     types = {f.name: f.dataType for f in df.schema.fields}
-    if (len(order) == 1 and isinstance(types[order[0]], (T.IntegerType, T.LongType))
-            and not df.schema[order[0]].nullable and all(isinstance(types[c], _FIXED_WIDTH) for c in payload)):
-        o = F.col(order[0])
-        best = df.groupBy(*keys).agg(F.min(o).alias(order[0]), *[F.min_by(c, o).alias(c) for c in payload])
-        return best.select(*df.columns)
-    packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                      *[F.col(c) for c in payload])
-    best = df.groupBy(*keys).agg(F.min(packed).alias(_WINNER))
-    cols = []
-    for c in df.columns:
-        if c in keys:
-            cols.append(F.col(c))
-        elif c in order:
-            cols.append(F.col(f"{_WINNER}.o{order.index(c)}").alias(c))
-        else:
-            cols.append(F.col(f"{_WINNER}.{c}").alias(c))
-    return best.select(*cols)
+    scalar = (len(order) == 1 and isinstance(types[order[0]], (T.IntegerType, T.LongType))
+              and not df.schema[order[0]].nullable)
+    o = F.col(order[0]) if scalar else F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
+    best = df.groupBy(*keys).agg(F.min(o).alias(_WINNER), *[F.min_by(c, o).alias(c) for c in payload])
+    if scalar:
+        ordered = {order[0]: F.col(_WINNER).alias(order[0])}
+    else:
+        ordered = {c: F.col(f"{_WINNER}.o{i}").alias(c) for i, c in enumerate(order)}
+    return best.select(*[ordered.get(c, F.col(c)) for c in df.columns])
