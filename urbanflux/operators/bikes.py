@@ -173,3 +173,17 @@ def city_daily_bikes(filled: DataFrame) -> DataFrame:
         "city", "date",
         (half_even_quotient(F.col("s_fill"), F.col("n") * 10) / 100.0).alias("avg_usage_pressure"),
         "critical_stations_count")
+
+
+def station_daily_balance(filled: DataFrame) -> DataFrame:
+    """Per station and UTC date: snapshots seen, and how many were nearly empty or nearly full.
+
+    The station-level view behind the city-level critical-station count;
+    rows without a time are left out.
+    """
+    rows = filled.filter(F.col("timestamp").isNotNull() & F.col("station_id").isNotNull())
+    return rows.groupBy("station_id", F.to_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.count_if(F.col("fill_milli") < EMPTY_BELOW_MILLI).alias("n_empty"),
+        F.count_if(F.col("fill_milli") > FULL_ABOVE_MILLI).alias("n_saturated"),
+        (F.sum("fill_milli") / F.count(F.lit(1)) / 1000.0).alias("avg_fill"))

@@ -327,3 +327,15 @@ def station_hour_coverage(clean: DataFrame) -> DataFrame:
     expected = (F.datediff(next_start, year_start) * 24).cast("long")
     return agg.select("station_id", F.col("year").cast("int"), "n_hours", expected.alias("expected_hours"),
                       (F.col("n_hours") / expected).alias("coverage"), "n_observations")
+
+
+def city_weather_coverage(by_city: DataFrame) -> DataFrame:
+    """Per city and UTC date: stations reporting and readings behind the daily weather means.
+
+    A daily mean over one station is less trustworthy than one over ten; this
+    table sits beside the city-level daily weather to tell them apart.
+    """
+    return by_city.groupBy("city", F.to_date("timestamp").alias("date")).agg(
+        F.count_distinct("station_id").alias("n_stations"),
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count("temperature").alias("n_temperature"))

@@ -84,3 +84,8 @@ def bike_shortage_zones(spark: SparkSession, base: str) -> DataFrame:
 def city_daily_bikes(spark: SparkSession, base: str) -> DataFrame:
     """Per city and day fullness and critical stations."""
     return B.city_daily_bikes(filled(spark, base))
+
+
+def station_daily_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Per station and day, snapshots nearly empty or nearly full."""
+    return B.station_daily_balance(filled(spark, base))

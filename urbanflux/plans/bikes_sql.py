@@ -123,3 +123,10 @@ city_daily_bikes AS (
 )"""
 
 CITY_DAILY_BIKES = f"WITH {CITY_DAILY_BIKES_CTE} SELECT * FROM city_daily_bikes"
+
+STATION_DAILY_BALANCE = f"""WITH {BIKE_CLEAN_CTE}
+SELECT station_id, CAST(timestamp AS DATE) AS date, count(*) AS n_snapshots,
+       count(*) FILTER (WHERE fill_milli < {_EMPTY}) AS n_empty,
+       count(*) FILTER (WHERE fill_milli > {_FULL}) AS n_saturated,
+       CAST(sum(fill_milli) AS DOUBLE) / count(*) / 1000.0 AS avg_fill
+FROM bike_filled WHERE timestamp IS NOT NULL AND station_id IS NOT NULL GROUP BY 1, 2"""

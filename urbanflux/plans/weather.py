@@ -122,3 +122,8 @@ def city_extreme_days(spark: SparkSession, base: str) -> DataFrame:
 def station_hour_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Share of each year's hours with an observation, per station."""
     return W.station_hour_coverage(clean_table(spark, base))
+
+
+def city_weather_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Stations and readings behind each city's daily weather."""
+    return W.city_weather_coverage(by_city_table(spark, base))

@@ -208,3 +208,8 @@ SELECT station_id, CAST(year AS INTEGER) AS year, n_hours,
 FROM (SELECT station_id, year(timestamp) AS year, count(DISTINCT date_trunc('hour', timestamp)) AS n_hours,
              count(*) AS n_observations
       FROM weather_clean GROUP BY station_id, year(timestamp)) c"""
+
+CITY_WEATHER_COVERAGE = f"""WITH {BY_CITY_CTE}
+SELECT city, CAST(timestamp AS DATE) AS date, count(DISTINCT station_id) AS n_stations, count(*) AS n_readings,
+       count(temperature) AS n_temperature
+FROM weather_by_city GROUP BY 1, 2"""
