@@ -30,7 +30,14 @@ def build_session(master: str | None = None, app_name: str = "urbanflux",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **(extra or {})}.items():
+    defaults = {
+        **REQUIRED_CONF,
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        # Stream merges checkpoint every batch; let Spark remove checkpoints nothing refers to.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+    for key, value in {**defaults, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
