@@ -261,11 +261,13 @@ def weather_station_cities(catalog: DataFrame) -> DataFrame:
 def observations_by_city(clean: DataFrame, station_cities: DataFrame) -> DataFrame:
     """Cleaned observations of stations placed in a city; others dropped.
 
-    The station table has one row per catalogued station, a size fixed by
-    the catalogue and not by the observations, so it is broadcast.
+    The station table has one row per catalogued station, a size set by the
+    catalogue and not by the observations. Spark broadcasts it when its
+    measured size is under the broadcast threshold and falls back to a
+    shuffle join above it.
     """
     placed = station_cities.filter(F.col("city") != UNKNOWN_CITY).select("station_id", "city")
-    return clean.join(F.broadcast(placed), "station_id", "inner")
+    return clean.join(placed, "station_id", "inner")
 
 
 def city_daily_weather(by_city: DataFrame) -> DataFrame:

@@ -30,15 +30,16 @@ def bike_snapshot_flatten(polls: DataFrame, selected_networks: DataFrame) -> Dat
 
     The network and poll round come from the path
     ``velos/api/<network_id>/<YYYY-MM-DDTHH-MM-SSZ>.json``; every station of a
-    round gets the round's time. The selected-network table is a filtered
-    catalogue of networks (tens to thousands of rows), so it is broadcast.
+    round gets the round's time. The selected networks are a filtered
+    catalogue (tens to thousands of rows); Spark broadcasts them when their
+    measured size is under the broadcast threshold and shuffles otherwise.
     """
     located = polls.select(
         F.regexp_extract("file_path", r"velos/api/([^/]+)/", 1).alias("network_id"),
         F.regexp_extract("file_path", r"([^/]+)\.json$", 1).alias("timestamp"),
         F.col("network.stations").alias("stations"),
     )
-    nets = F.broadcast(selected_networks.select("network_id", F.col("name").alias("reseau"), F.col("city").alias("ville")))
+    nets = selected_networks.select("network_id", F.col("name").alias("reseau"), F.col("city").alias("ville"))
     joined = located.join(nets, "network_id", "inner")
     exploded = joined.select("network_id", "timestamp", "reseau", "ville",
                              F.posexplode("stations").alias("pos", "s"))
