@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -43,7 +44,7 @@ def test_bike_silver_round_trip_and_rerun(spark, folder, lake):
     assert sum(r["n_rows"] + r["n_dropped"] for r in first) == n_in
 
 
-def test_layer_scan_skips_unreadable_files_and_fills_missing_columns(spark, lake, tmp_path):
+def test_layer_scan_skips_unreadable_files_and_fills_missing_columns(spark, lake):
     path = lake.silver_bikes
     rows = spark.createDataFrame([("2024-01-01", "snap_a", 0, "s1", 3)],
                                  "date string, snapshot_id string, pos int, station_id string, bikes_available int")
@@ -52,14 +53,9 @@ def test_layer_scan_skips_unreadable_files_and_fills_missing_columns(spark, lake
                                    "date string, snapshot_id string, pos int, station_id string")
     write_partitions(narrow, path, ["date", "snapshot_id"])
     # A made-up file that is not Parquet, standing for a truncated upload.
-    bad = tmp_path / "bad.parquet"
-    bad.write_bytes(b"not a parquet file")
-    target = f"{path}/date=2024-01-01/snapshot_id=snap_c"
-    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        spark.sparkContext._jvm.java.io.File(str(bad)),
-        spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark.sparkContext._jsc.hadoopConfiguration()),
-        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/part-bad.parquet"), False,
-        spark.sparkContext._jsc.hadoopConfiguration())
+    target = Path(path) / "date=2024-01-01" / "snapshot_id=snap_c"
+    target.mkdir(parents=True)
+    (target / "part-bad.parquet").write_bytes(b"not a parquet file")
     got = sorted((r["station_id"], r["bikes_available"]) for r in read_layer(spark, path, SILVER_BIKES).collect())
     assert got == [("s1", 3), ("s2", None)]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -12,11 +13,12 @@ from urbanflux.sinks.files import read_layer, write_partitions
 
 
 def layer_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` already holds a written table (its folder exists)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    """True when ``path`` already holds a written table (the folder exists)."""
+    try:
+        spark.read.schema("probe int").parquet(path)
+        return True
+    except AnalysisException:
+        return False
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
