@@ -161,14 +161,20 @@ def city_daily_bikes(filled: DataFrame) -> DataFrame:
     """Per city (nearest centre of the station) and UTC date: mean fullness and critical stations.
 
     Critical stations were nearly empty or nearly full at least once that day.
+    Rows are first reduced per (station, position, day) with exact integer
+    sums, so the city is placed once per station-day rather than once per
+    snapshot; the city-day totals and distinct counts are then exact sums
+    over those groups.
     """
-    rows = filled.filter(F.col("timestamp").isNotNull()).select(
-        "latitude", "longitude", F.to_date("timestamp").alias("date"), "station_id", "fill_milli")
-    rows = with_nearest_city(rows, "latitude", "longitude").filter(F.col("city") != UNKNOWN_CITY)
     critical = (F.col("fill_milli") < EMPTY_BELOW_MILLI) | (F.col("fill_milli") > FULL_ABOVE_MILLI)
-    agg = rows.groupBy("city", "date").agg(
-        F.sum("fill_milli").alias("s_fill"), F.count("*").alias("n"),
-        F.count_distinct(F.when(critical, F.col("station_id"))).alias("critical_stations_count"))
+    per_station = (filled.filter(F.col("timestamp").isNotNull())
+                   .groupBy("station_id", "latitude", "longitude", F.to_date("timestamp").alias("date"))
+                   .agg(F.sum("fill_milli").alias("s_fill"), F.count(F.lit(1)).alias("n"),
+                        F.bool_or(critical).alias("critical")))
+    placed = with_nearest_city(per_station, "latitude", "longitude").filter(F.col("city") != UNKNOWN_CITY)
+    agg = placed.groupBy("city", "date").agg(
+        F.sum("s_fill").alias("s_fill"), F.sum("n").alias("n"),
+        F.count_distinct(F.when(F.col("critical"), F.col("station_id"))).alias("critical_stations_count"))
     return agg.select(
         "city", "date",
         (half_even_quotient(F.col("s_fill"), F.col("n") * 10) / 100.0).alias("avg_usage_pressure"),

@@ -55,7 +55,7 @@ def start_city_daily_refresh(spark: SparkSession, bike_landing: str, air_landing
 
     def after_bikes(clean: DataFrame, batch_id: int) -> None:
         rows = clean.filter(F.col("timestamp").isNotNull()).select(
-            "latitude", "longitude", F.to_date("timestamp").alias("date"))
+            "latitude", "longitude", F.to_date("timestamp").alias("date")).distinct()
         touched = with_nearest_city(rows, "latitude", "longitude").filter(F.col("city") != UNKNOWN_CITY)
         refresh_city_days(clean.sparkSession, touched, weather_daily, bike_table, air_table, cross_table)
 
