@@ -60,7 +60,7 @@ def ingest_batch(spark: SparkSession, batch_files: DataFrame, lines: DataFrame,
 
 
 def ingest_pending(spark: SparkSession, files: DataFrame, lines: DataFrame, lake: Lake,
-                   batch_files: int = 50, max_batches: int | None = None) -> int:
+                   batch_files: int = 500, max_batches: int | None = None) -> int:
     """Process pending files batch after batch; returns the number of batches committed.
 
     ``max_batches`` stops early (as a scheduler's time budget would); the
