@@ -116,6 +116,8 @@ def test_air_cleaning_rules(spark):
         (7, ("o3", "ug"), 1000.1, "2024-01-05T10:00:00Z"),
         (8, ("pm25", "ug"), None, "2024-01-05T10:00:00Z"),
         (9, ("no3", "ug"), 3.0, "2024-01-05 10:00"),
+        (11, ("pm10", "ug"), 4.0, "2024-01-04T10:00.5Z"),
+        (12, ("pm10", "ug"), 6.0, "2024-01-04T10:00:59.999+01:00"),
     ]
     docs = _doc(spark, "pollution/date=2024-01-05/snapshots_101500.json", [
         _loc(1, "Grand Lyon", None, None, sensors),
@@ -124,12 +126,14 @@ def test_air_cleaning_rules(spark):
     got = sorted(rows(A.air_clean(docs), "sensor_id", "pollutant", "timestamp", "value", "city"))
     assert got == [
         ("1", "pm25", dt.datetime(2023, 12, 31, 22, 30), 10.0, "lyon"),
+        ("11", "pm10", dt.datetime(2024, 1, 5), 4.0, "lyon"),
+        ("12", "pm10", dt.datetime(2024, 1, 4, 9, 0, 59), 6.0, "lyon"),
         ("2", "no2", dt.datetime(2024, 1, 5), 0.0, "lyon"),
         ("3", "co", dt.datetime(2024, 1, 5), 1000.0, "lyon"),
         ("9", "o3", dt.datetime(2024, 1, 5, 10, 0), 3.0, "lyon"),
     ]
     exact = rows(A.air_pollutant_exact_match(air_flatten(docs)).filter("loc_pos = 0"), "sensor_pos", "pollutant")
-    assert sorted(exact) == [(0, "pm25"), (1, "no2"), (5, "pm10"), (6, "o3"), (7, "pm25")]
+    assert sorted(exact) == [(0, "pm25"), (1, "no2"), (5, "pm10"), (6, "o3"), (7, "pm25"), (9, "pm10"), (10, "pm10")]
 
 
 def test_air_repeats_across_documents_are_kept_once(spark):

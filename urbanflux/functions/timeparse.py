@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO 8601 date-time: date, T or space, HH:MM, optional :SS and fraction, optional Z or +HH:MM/-HH:MM.
-ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+# ISO 8601 date-time: date, T or space, HH:MM, optional :SS (with optional fraction), optional Z or +HH:MM/-HH:MM.
+ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
 
 # Weather observation time: YYYY-MM-DDTHH:MM:SS, or a space instead of T.
 WEATHER_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$"

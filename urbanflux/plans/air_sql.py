@@ -5,14 +5,14 @@ from __future__ import annotations
 from urbanflux import config as C
 from urbanflux.plans import sql_parts as P
 
-_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
 _FOLDER_DATE = "CAST(try_strptime(regexp_extract(file_path, 'date=(\\d{4}-\\d{2}-\\d{2})', 1), '%Y-%m-%d') AS DATE)"
 
 
 def _iso_utc(text: str) -> str:
     t = f"trim({text})"
     canonical = (f"regexp_extract({t}, '{_ISO}', 1) || 'T' || regexp_extract({t}, '{_ISO}', 2) || "
-                 f"coalesce(nullif(regexp_extract({t}, '{_ISO}', 3), ''), ':00') || "
+                 f"coalesce(nullif(left(regexp_extract({t}, '{_ISO}', 3), 3), ''), ':00') || "
                  f"CASE WHEN regexp_extract({t}, '{_ISO}', 5) IN ('', 'Z') THEN '+00:00' "
                  f"ELSE regexp_extract({t}, '{_ISO}', 5) END")
     return (f"(CASE WHEN regexp_matches({t}, '{_ISO}') THEN "
