@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from urbanflux.llm.byte_bpe import encoded_and_decoded
+from urbanflux.llm.common import scratch_path
 from urbanflux.llm.exact_dedup import exact_duplicates
+from urbanflux.llm.packing import packed_documents
+from urbanflux.llm.pii import personal_data, span_count, span_text
 from urbanflux.llm.quality_rules import quality_rules
+from urbanflux.llm.records import read_records, write_records
+from urbanflux.llm.simhash import near_duplicates
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts; the one with the largest identifier stays."""
     return exact_duplicates(_documents(spark, folder), keep="largest")
@@ -20,3 +34,36 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition and boilerplate measures of each document, and whether it is kept."""
     return quality_rules(_documents(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in each document: counts by kind, and a digest of the spans of the common kinds."""
+    kinds = ("email", "ip", "card", "phone")
+    spans = F.col("spans")
+    return personal_data(_documents(spark, folder)).select(
+        "doc_id", *[span_count(spans, kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(span_text(spans, kinds).cast("binary"), 256).alias("base_sha256"),
+        span_text(spans).alias("spans"),
+        F.coalesce(F.array_max(F.transform(spans, lambda s: s["score"])), F.lit(0.0)).alias("max_score"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents by fingerprints at most 4 bits apart."""
+    return near_duplicates(_documents(spark, folder), shingle_words=4, max_bits=4)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048 tokens."""
+    return packed_documents(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), end_id=0, length=2048)
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids written to binary record files in order of identifier, as read back from them."""
+    shards = write_records(_documents(spark, folder), scratch_path(spark, "records"),
+                           tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return read_records(shards, with_ids=False)
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes they decode to."""
+    return encoded_and_decoded(_documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), with_ids=False)
