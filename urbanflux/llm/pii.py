@@ -104,6 +104,11 @@ def _spans(text: Column, kind: str) -> Column:
     return spans if BASE_SCORES[kind] >= MIN_SCORE else F.filter(spans, lambda s: s["score"] >= MIN_SCORE)
 
 
+def spans_in(text: Column) -> Column:
+    """All spans of personal data in a text, an array of ``kind, start, end, score`` by kind and start."""
+    return F.concat(*[_spans(text, kind) for kind in PATTERNS])
+
+
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans of personal data in each whole text.
 
@@ -116,13 +121,19 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     by kind and start; empty for a null or empty text. Repeated rows each get their own
     result. Other columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-            .select("doc_id", "text", F.concat(*[_spans(text, kind) for kind in PATTERNS]).alias("spans")))
+            .select("doc_id", "text", spans_in(F.coalesce("text", F.lit(""))).alias("spans")))
+
+
+def redacted(text: Column) -> Column:
+    """The text with all personal data replaced by its kind in brackets.
+
+    Overlapping spans become one. A null text stays null.
+    """
+    return let(spans_in(text), lambda spans: _masked(text, spans))
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping spans become one."""
+def _masked(text: Column, spans: Column) -> Column:
     area = "array<struct<start:int,end:int,kind:string>>"
     ordered = F.sort_array(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
@@ -142,7 +153,7 @@ def redacted(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(areas, piece), ""),
                         F.substr(text, F.get(areas, F.size(areas) - 1)["end"] + 1))
 
-    return F.when(F.size(spans) == 0, text).otherwise(
+    return F.when(F.coalesce(F.size(spans), F.lit(0)) <= 0, text).otherwise(
         let(F.aggregate(ordered, F.array().cast(area), join), rebuilt))
 
 

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanflux.llm.byte_bpe import encoded_and_decoded
 from urbanflux.llm.common import scratch_path
 from urbanflux.llm.exact_dedup import exact_duplicates
+from urbanflux.llm.language_id import learn_languages, predict_language
+from urbanflux.llm.licenses import license_statements
 from urbanflux.llm.packing import packed_documents
 from urbanflux.llm.pii import personal_data, span_count, span_text
 from urbanflux.llm.quality_rules import quality_rules
 from urbanflux.llm.records import read_records, write_records
 from urbanflux.llm.simhash import near_duplicates
+from urbanflux.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +70,28 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes they decode to."""
     return encoded_and_decoded(_documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), with_ids=False)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states, by notice phrases and identifier tags."""
+    return license_statements(_documents(spark, folder))
+
+
+def _fold(n_folds: int) -> Column:
+    """A number from 0 to ``n_folds - 1`` by which rows are kept apart for learning and testing."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled four fifths."""
+    docs = _documents(spark, folder)
+    model = learn_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"), may_learn=_fold(5) != 0)
+    return score_toxicity(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of those that name theirs."""
+    docs = _documents(spark, folder)
+    model = learn_languages(docs, may_learn=_fold(4) != 2)
+    return predict_language(docs, model).select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
