@@ -13,9 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanflux.llm.tokens import StretchEncoder, in_slices
-
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from urbanflux.llm.tokens import SPLIT_PATTERN, StretchEncoder, in_slices
 
 NO_PAIR = np.int32(2**31 - 1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

@@ -7,16 +7,21 @@ a stretch met before need not be encoded again.
 
 from __future__ import annotations
 
-import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 
-import numpy as np
+import regex
 from tokenizers import Tokenizer
 
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # White space that goes on after a space: only here may a cut before a space be wrong.
 _RUN = re.compile(r"\s (?:\s|\Z)")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+# Shows whether a tokenizer works as this module takes it to.
+_SAMPLE = "It's 2 o'clock,  \n\tDr. Zoë's  ÉTÉ: 日本語 <|endoftext|> naïve-test_1234!?  "
+
 # Longer stretches are seldom met again.
 _LONGEST_KEPT = 64
 
@@ -32,7 +37,7 @@ class StretchEncoder:
     """Encodes texts through ``encode``, which takes stretches and returns the ids of each as
     little-endian unsigned 32-bit integers. Up to ``max_kept`` stretches are remembered."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_kept: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_kept: int = 500_000):
         self._encode, self._max_kept, self._kept = encode, max_kept, {"": b""}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
@@ -63,23 +68,29 @@ def in_slices(texts: list[str | None], size: int = 4_000_000) -> Iterator[list[s
         yield own
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in such a vocabulary: printable ones stand for
+    themselves, the others for the code points from 256 on, in order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 def _stretch_ids(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
-    """Encode many short stretches in one call, parted by line ends, which never join a word."""
-    line_end = tokenizer.encode("\n", add_special_tokens=False).ids
+    """Encode stretches by the tokenizer's model alone, each different piece once.
+
+    For short strings the library spends most of its time around the model, on offsets and the like.
+    """
+    pattern, letters, model = regex.compile(SPLIT_PATTERN), byte_letters(), tokenizer.model
 
-    def alone(stretch: str) -> bytes:
-        return np.array(tokenizer.encode(stretch, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def ids(piece: str) -> bytes:
+        found = [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(letters))]
+        return struct.pack(f"<{len(found)}I", *found)
 
     def encode(new: list[str]) -> list[bytes]:
-        short = [s for s in new if len(line_end) == 1 and s.strip() and not any(map(str.isspace, s[1:]))]
-        ids = np.array(tokenizer.encode("\n".join(short), add_special_tokens=False).ids, dtype="<u4")
-        ends = np.r_[np.flatnonzero(ids == line_end[0]), len(ids)] if short else np.empty(0, int)
-        if len(ends) != len(short):
-            return [alone(s) for s in new]
-        raw = ids.tobytes()
-        starts = np.r_[0, ends[:-1] + 1]
-        found = {s: raw[4 * a:4 * b] for s, a, b in zip(short, starts.tolist(), ends.tolist())}
-        return [found[s] if s in found else alone(s) for s in new]
+        cut = [pattern.findall(s) for s in new]
+        known = {piece: ids(piece) for piece in {piece for own in cut for piece in own}}
+        return [b"".join(map(known.__getitem__, own)) for own in cut]
 
     return encode
 
@@ -90,8 +101,11 @@ _encoders: dict[str, StretchEncoder] = {}
 def file_encoder(path: str) -> StretchEncoder:
     """The encoder of a byte-level BPE tokenizer file; one is kept in each Python process."""
     if path not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        _encoders[path] = StretchEncoder(_stretch_ids(tokenizer))
+        encoder = StretchEncoder(_stretch_ids(tokenizer))
+        expected = tokenizer.encode(_SAMPLE, add_special_tokens=False).ids
+        if encoder([_SAMPLE]) != [struct.pack(f"<{len(expected)}I", *expected)]:
+            raise ValueError(f"{path} isn't a byte-level BPE tokenizer with the usual split pattern")
+        _encoders[path] = encoder
     return _encoders[path]
