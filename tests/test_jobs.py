@@ -56,7 +56,7 @@ def test_layer_scan_skips_unreadable_files_and_fills_missing_columns(spark, lake
     target = Path(path) / "date=2024-01-01" / "snapshot_id=snap_c"
     target.mkdir(parents=True)
     (target / "part-bad.parquet").write_bytes(b"not a parquet file")
-    got = sorted((r["station_id"], r["bikes_available"]) for r in read_layer(spark, path, SILVER_BIKES).collect())
+    got = sorted((r["station_id"], r["bikes_available"]) for r in read_layer(spark, path, SILVER_BIKES, skip_unreadable=True).collect())
     assert got == [("s1", 3), ("s2", None)]
 
 

@@ -11,13 +11,23 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_weather_cleaning_shuffles_lines_once(spark, data_root):
+def test_weather_cleaning_shuffles_typed_columns_only(spark, data_root):
     plan = _plan(weather.weather_clean(spark, str(data_root / "sf0.001")))
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
-    # Lines by file (join) and header lines by file (partial aggregation); the per-file
-    # deduplication reuses the lines' partitioning instead of shuffling again.
-    assert len(exchanges) == 2 and all(e.startswith("file_path") for e in exchanges)
-    assert "BroadcastExchange" not in plan or "ShuffledHashJoin" in plan
+    exchanges = re.findall(r" Exchange hashpartitioning\(([^)]*)\)", plan)
+    # Header lines by file (aggregation) and parsed observations by their key.
+    assert len(exchanges) == 2 and any("timestamp" in e for e in exchanges)
+    assert "WindowGroupLimit" in plan
+
+
+def test_many_weather_files_are_joined_by_shuffle(spark, data_root, monkeypatch):
+    from urbanflux.sources import weather as source
+
+    folder = str(data_root / "sf0.001")
+    few = weather.weather_clean(spark, folder)
+    monkeypatch.setattr(source, "MAX_BROADCAST_FILES", 3)
+    many = weather.weather_clean(spark, folder)
+    assert "ShuffledHashJoin" in _plan(many) and "BroadcastHashJoin" not in _plan(many)
+    assert few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty()
 
 
 def test_unused_columns_are_not_read(spark, data_root):

@@ -1,43 +1,22 @@
-"""Keep-first deduplication that survives hot keys.
-
-``keep_first`` keeps, for each key, the row with the smallest ordering
-tuple. It is written as a grouped aggregation (``min`` of the ordering
-tuple and ``min_by`` of every other column), so Spark aggregates partially
-on the map side: a key repeated millions of times (a stuck sensor, a
-re-landed file) is collapsed to one row per map task before the shuffle
-instead of being sent whole to a single task, as a ``row_number`` window
-would do. Null keys group together, so null equals null.
-"""
+"""Keep-first deduplication."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_WINNER = "__first"
+_RANK = "__rank"
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the one with the smallest ``order`` (ascending, nulls first).
 
-    The output has the input's columns in the input's order. Each other
-    column is taken with its own ``min_by`` over the ordering tuple, so when
-    a consumer needs only some columns Catalyst drops the rest from the
-    aggregation, the shuffle and the scan. Rows with equal ordering tuples
-    must be copies of each other (as landed records with the same position
-    are); otherwise columns could come from different copies.
+    Null keys group together. Spark keeps only the first row of each key in every
+    task before it shuffles, so a key repeated millions of times (a stuck sensor, a
+    re-landed file) sends one row per task. Rows with equal ordering values must be
+    copies of each other, as landed records with the same position are.
     """
-    payload = [c for c in df.columns if c not in keys and c not in order]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    scalar = (len(order) == 1 and isinstance(types[order[0]], (T.IntegerType, T.LongType))
-              and not df.schema[order[0]].nullable)
-    o = F.col(order[0]) if scalar else F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
-    best = df.groupBy(*keys).agg(F.min(o).alias(_WINNER), *[F.min_by(c, o).alias(c) for c in payload])
-    if scalar:
-        ordered = {order[0]: F.col(_WINNER).alias(order[0])}
-    else:
-        ordered = {c: F.col(f"{_WINNER}.o{i}").alias(c) for i, c in enumerate(order)}
-    return best.select(*[ordered.get(c, F.col(c)) for c in df.columns])
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(_RANK, rank).where(F.col(_RANK) == 1).drop(_RANK)

@@ -45,7 +45,17 @@ def safe_corr(x: Column, y: Column) -> Column:
     Null (instead of an error or NaN) when fewer than two such rows exist or
     either variable is constant over them.
     """
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    both = x.isNotNull() & y.isNotNull()
+    return F.when(varies(F.when(both, x)) & varies(F.when(both, y)),
+                  F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
+
+
+def varies(x: Column) -> Column:
+    """True when a group holds at least two different values.
+
+    Sums of squares can't tell: over many partitions those of a constant may miss zero.
+    """
+    return F.min(x) < F.max(x)
 
 
 def tenths(x: Column) -> Column:

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after the start of the line or a comma: a quoted field (a doubled quote
+# One CSV field after a comma: a quoted field (a doubled quote
 # inside stands for one quote) or unquoted text up to the next comma. Possessive
 # quantifiers keep the match linear on long remark fields.
-_CSV_TOKEN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+_CSV_TOKEN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 # An optional sign followed by digits, white space around allowed.
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def csv_tokens(line: Column) -> Column:
-    """The raw fields of a CSV line, quotes still on, as an array (one pass of one regex)."""
-    return F.regexp_extract_all(line, F.lit(_CSV_TOKEN), 1)
+    """The raw fields of a CSV line, quotes still on, as an array (one pass of one regex).
+
+    A comma is put before the line, so that an empty first field is seen like any other.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_TOKEN), 1)
 
 
 def unquote(token: Column) -> Column:

@@ -25,12 +25,11 @@ def parse_iso_utc(text: Column) -> Column:
 
     No offset means UTC. ``2024-01-01T00:30:00+02:00`` gives 2023-12-31 22:30:00.
     The regular expression admits only the allowed shapes; one optional-section
-    pattern then parses all of them.
+    pattern then parses all of them, without the fraction, which may have any length.
     """
     t = F.trim(text)
-    with_t = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
-    parsed = F.try_to_timestamp(with_t, F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][XXX]"))
-    return F.when(t.rlike(ISO_DATETIME), F.date_trunc("second", parsed))
+    whole = F.regexp_replace(F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2}) ", "$1T"), r"\.\d+", "")
+    return F.when(t.rlike(ISO_DATETIME), F.try_to_timestamp(whole, F.lit("yyyy-MM-dd'T'HH:mm[:ss][XXX]")))
 
 
 def parse_weather_time(text: Column) -> Column:

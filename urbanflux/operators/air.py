@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from urbanflux import config as C
 from urbanflux.functions.dedup import keep_first
 from urbanflux.functions.geo import UNKNOWN_CITY, city_in_text, seal, with_nearest_city
+from urbanflux.functions.numeric import varies
 from urbanflux.functions.timeparse import parse_iso_utc
 from urbanflux.sources.air import flatten_locations, folder_date
 
@@ -150,7 +151,7 @@ def air_clean_per_document(documents: DataFrame, pollutant_rule=pollutant_by_sub
 
 # Readings are summed as decimals (the shortest decimal text of each double), so a
 # daily mean does not depend on the order in which Spark adds partial sums.
-EXACT_VALUE = "decimal(38,10)"
+EXACT_VALUE = "decimal(22,18)"
 # Daily means are turned back into decimals this wide before dividing by a limit.
 EXACT_MEAN = "decimal(30,16)"
 
@@ -201,7 +202,7 @@ def episode_days(exceedance: DataFrame) -> DataFrame:
 
 def city_label(city) -> F.Column:
     """City name with only its first character upper-cased."""
-    return F.concat(F.upper(F.substring(city, 1, 1)), F.substring(city, 2, 1 << 20))
+    return F.concat(F.upper(F.substring(city, 1, 1)), F.substr(city, F.lit(2)))
 
 
 def percent_of_limit(mean, limit: float) -> F.Column:
@@ -282,13 +283,16 @@ def air_limit_profile(index: DataFrame) -> DataFrame:
 def air_zscores(index: DataFrame) -> DataFrame:
     """Each pollutant mean standardised over all city-days: (x - mean) / (sample sd + 1e-9).
 
+    A pollutant whose means are all equal gets 0, or null with a single mean.
     Means and deviations are scalar subqueries: Spark computes the one-row
     statistics first and uses them as constants, with no join.
     """
     stats = index.agg(F.struct(*[F.avg(f"avg_{p}").alias(f"m_{p}") for p in C.POLLUTANTS],
-                               *[F.stddev_samp(f"avg_{p}").alias(f"s_{p}") for p in C.POLLUTANTS]).alias("st"))
+                               *[F.stddev_samp(f"avg_{p}").alias(f"s_{p}") for p in C.POLLUTANTS],
+                               *[varies(F.col(f"avg_{p}")).alias(f"v_{p}") for p in C.POLLUTANTS]).alias("st"))
     st = stats.scalar()
-    cols = [((F.col(f"avg_{p}") - st[f"m_{p}"]) / (st[f"s_{p}"] + F.lit(1e-9))).alias(f"z_{p}") for p in C.POLLUTANTS]
+    cols = [(F.when(st[f"v_{p}"], F.col(f"avg_{p}") - st[f"m_{p}"]).otherwise(F.col(f"avg_{p}") * 0.0)
+             / (st[f"s_{p}"] + F.lit(1e-9))).alias(f"z_{p}") for p in C.POLLUTANTS]
     return index.select("city_label", "date", *cols)
 
 

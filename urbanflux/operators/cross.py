@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanflux import config as C
+from urbanflux.functions.numeric import varies
 from urbanflux.operators.air import WIDE_COLUMNS
 from urbanflux.operators.weather import correlation_matrix
 
@@ -56,7 +57,7 @@ def usage_temperature_fit(daily: DataFrame) -> DataFrame:
     rows = daily.filter(F.col("avg_temperature").isNotNull() & F.col("avg_usage_pressure").isNotNull())
     y, x = F.col("avg_usage_pressure"), F.col("avg_temperature")
     return rows.groupBy("city").agg(
-        F.try_divide(F.regr_sxy(y, x), F.regr_sxx(y, x)).alias("slope"),
+        F.when(varies(x), F.try_divide(F.regr_sxy(y, x), F.regr_sxx(y, x))).alias("slope"),
         F.regr_avgy(y, x).alias("avg_y"), F.regr_avgx(y, x).alias("avg_x"),
         F.count("*").alias("n_points"),
     ).select("city", "slope", (F.col("avg_y") - F.col("slope") * F.col("avg_x")).alias("intercept"), "n_points")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from urbanflux import config as C
 from urbanflux.functions.dedup import keep_first
 from urbanflux.functions.geo import UNKNOWN_CITY, with_nearest_city
-from urbanflux.functions.numeric import half_even_quotient, rint_round, safe_corr, tenths
+from urbanflux.functions.numeric import half_even_quotient, safe_corr, tenths
 from urbanflux.functions.text import integer_field
 from urbanflux.functions.timeparse import parse_weather_time
 from urbanflux.sources.weather import station_key
@@ -290,8 +290,11 @@ def city_daily_weather(by_city: DataFrame) -> DataFrame:
         F.sum("vis").alias("s_v"), F.count("vis").alias("n_v"))
     exact_t = F.when(F.col("n_t") > 0, F.col("s_t") / F.col("n_t") / 10.0)
     exact_w = F.when(F.col("n_w") > 0, F.col("s_w") / F.col("n_w") / 10.0)
-    normal = F.avg("exact_t").over(Window.partitionBy("city", F.month("date")))
-    with_exact = daily.withColumn("exact_t", exact_t).withColumn("exact_w", exact_w)
+    # Decimals, so that a gap of exactly 0.05 is a tie and not a shade more or less.
+    decimal_t = F.when(F.col("n_t") > 0, F.col("s_t").cast("decimal(18,0)") / F.col("n_t").cast("decimal(18,0)") / 10)
+    decimal_t = decimal_t.cast("decimal(20,14)")
+    normal = F.avg("decimal_t").over(Window.partitionBy("city", F.month("date")))
+    with_exact = daily.withColumns({"exact_t": exact_t, "exact_w": exact_w, "decimal_t": decimal_t})
     return with_exact.select(
         "city", "date",
         (half_even_quotient(F.col("s_t"), F.col("n_t")) / 10.0).alias("avg_temperature"),
@@ -303,7 +306,7 @@ def city_daily_weather(by_city: DataFrame) -> DataFrame:
         F.coalesce(F.col("exact_t") > C.CITY_HOT_ABOVE_C, F.lit(False)).alias("is_extreme_hot"),
         F.coalesce(F.col("exact_t") < C.CITY_COLD_BELOW_C, F.lit(False)).alias("is_extreme_cold"),
         F.coalesce(F.col("exact_w") > C.CITY_WIND_ABOVE_MS, F.lit(False)).alias("is_extreme_wind"),
-        rint_round(F.col("exact_t") - normal, 1).alias("temp_anomaly"),
+        F.bround(F.round(F.col("decimal_t") - normal, 10), 1).cast("double").alias("temp_anomaly"),
     )
 
 

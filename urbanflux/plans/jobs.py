@@ -73,7 +73,7 @@ def ingest_audit_summary(audit: DataFrame) -> DataFrame:
 def write_weather_silver(lines: DataFrame, lake: Lake) -> None:
     """Clean weather lines and write them partitioned by folder year and station, sorted by time."""
     clean = W.weather_clean_with_source(SW.weather_csv_scan(lines)).select(*SILVER_WEATHER.fieldNames())
-    write_partitions(clean, lake.silver_weather, ["year", "station_id"], ["timestamp"])
+    write_partitions(clean, lake.silver_weather, ["year", "station_id"], ["timestamp"], whole_layer=True)
 
 
 def weather_partition_summary(silver: DataFrame) -> DataFrame:
@@ -98,13 +98,18 @@ def bike_silver_rows(records: DataFrame) -> DataFrame:
     return clean.withColumn("date", day).select(*SILVER_BIKES.fieldNames())
 
 
+def write_bike_silver(records: DataFrame, lake: Lake) -> None:
+    """Clean snapshot records and write them partitioned by snapshot date and snapshot."""
+    write_partitions(bike_silver_rows(records), lake.silver_bikes, ["date", "snapshot_id"], ["station_id"], whole_layer=True)
+
+
 def bike_bronze_to_silver(spark: SparkSession, records: DataFrame, lake: Lake) -> DataFrame:
     """Clean snapshot records into Silver, partitioned by snapshot date and snapshot.
 
     Returns, per input snapshot, the rows kept from it and the rows dropped
     (by a rule or as a repeat).
     """
-    write_partitions(bike_silver_rows(records), lake.silver_bikes, ["date", "snapshot_id"], ["station_id"])
+    write_bike_silver(records, lake)
     kept = read_layer(spark, lake.silver_bikes, SILVER_BIKES).groupBy("snapshot_id").agg(
         F.count(F.lit(1)).alias("n_rows"))
     seen = records.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("n_in"))
@@ -119,12 +124,17 @@ def air_silver_rows(documents: DataFrame) -> DataFrame:
     return first.select(*SILVER_AIR.fieldNames())
 
 
+def write_air_silver(documents: DataFrame, lake: Lake) -> None:
+    """Clean air documents and write them partitioned by city, date and source document."""
+    write_partitions(air_silver_rows(documents), lake.silver_air, ["city", "date", "file_path"], ["sensor_id"], whole_layer=True)
+
+
 def air_bronze_to_silver(spark: SparkSession, documents: DataFrame, lake: Lake) -> DataFrame:
     """Clean air documents into Silver, partitioned by city, date and source document.
 
     Returns one row per (city, date) with its reading and sensor counts.
     """
-    write_partitions(air_silver_rows(documents), lake.silver_air, ["city", "date", "file_path"], ["sensor_id"])
+    write_air_silver(documents, lake)
     silver = read_layer(spark, lake.silver_air, SILVER_AIR)
     return silver.groupBy("city", "date").agg(F.count(F.lit(1)).alias("n_rows"),
                                               F.count_distinct("sensor_id").alias("n_sensors"))
@@ -148,7 +158,8 @@ def silver_partitions(spark: SparkSession, lake: Lake) -> DataFrame:
 # ---------------------------------------------------------------- Silver -> Gold
 
 def _gold_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:
-    parts = [spark.read.parquet(path).select(F.lit(name).alias("table_name")) for name, path in written.items()]
+    # No column is needed to count rows, and an empty partitioned table has no file to infer any from.
+    parts = [spark.read.schema("none int").parquet(path).select(F.lit(name).alias("table_name")) for name, path in written.items()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -163,8 +174,12 @@ BIKE_GOLD = ("stations_near_empty", "stations_saturated", "station_ranking", "bi
 
 
 def weather_silver_to_gold(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Read the cleaned weather layer once and overwrite the four weather indicator tables."""
-    clean = read_layer(spark, lake.silver_weather, SILVER_WEATHER).select(*W.CLEAN_COLUMNS).persist()
+    """Read the cleaned weather layer once and overwrite the four weather indicator tables.
+
+    Only the columns that the indicators use are kept between them.
+    """
+    clean = read_layer(spark, lake.silver_weather, SILVER_WEATHER, skip_unreadable=True).select(
+        "timestamp", "temperature", "wind_speed", "pressure", "precipitation", "visibility").persist()
     try:
         tables = {
             "temperature_anomalies": W.temperature_anomalies(clean),
@@ -182,9 +197,12 @@ def weather_silver_to_gold(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def bike_silver_to_gold(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Read the cleaned bike layer once and overwrite the five bike indicator tables."""
-    silver = read_layer(spark, lake.silver_bikes, SILVER_BIKES)
-    filled = B.with_fill(silver.select("snapshot_id", "pos", *B.CLEAN_COLUMNS)).persist()
+    """Read the cleaned bike layer once and overwrite the five bike indicator tables.
+
+    Only the columns that the indicators use are kept between them.
+    """
+    silver = read_layer(spark, lake.silver_bikes, SILVER_BIKES, skip_unreadable=True)
+    filled = B.with_fill(silver.drop("date", "latitude", "longitude", "reseau")).persist()
     try:
         tables = {
             "stations_near_empty": B.stations_near_empty(filled),
@@ -203,15 +221,16 @@ def bike_silver_to_gold(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def air_daily_from_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    clean = read_layer(spark, lake.silver_air, SILVER_AIR).select(*A.CLEAN_COLUMNS)
+    clean = read_layer(spark, lake.silver_air, SILVER_AIR, skip_unreadable=True).select(*A.CLEAN_COLUMNS)
     return A.air_daily_wide(A.air_exceedance(A.air_daily_stats(clean)))
 
 
 def air_silver_to_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     """Daily wide air table per city, replacing the daily table of every city present."""
     path = lake.gold("air", "air_daily_wide")
-    write_partitions(air_daily_from_silver(spark, lake), path, ["city"], ["date"])
-    return spark.read.parquet(path).select(*A.WIDE_COLUMNS)
+    daily = air_daily_from_silver(spark, lake)
+    write_partitions(daily, path, ["city"], ["date"])
+    return spark.read.schema(daily.schema).parquet(path).select(*A.WIDE_COLUMNS)
 
 
 def cross_daily(spark: SparkSession, catalog: DataFrame, lake: Lake) -> DataFrame:
@@ -227,8 +246,9 @@ def cross_daily(spark: SparkSession, catalog: DataFrame, lake: Lake) -> DataFram
 def cross_merge_job(spark: SparkSession, catalog: DataFrame, lake: Lake) -> DataFrame:
     """Build and overwrite the cross-feed table, split by city."""
     path = lake.gold("cross", "city_daily")
-    overwrite_table(cross_daily(spark, catalog, lake), path, ["city"])
-    return spark.read.parquet(path).select(*X.CROSS_COLUMNS)
+    daily = cross_daily(spark, catalog, lake)
+    overwrite_table(daily, path, ["city"])
+    return spark.read.schema(daily.schema).parquet(path).select(*X.CROSS_COLUMNS)
 
 
 def gold_sink(spark: SparkSession, catalog: DataFrame, lake: Lake) -> DataFrame:
@@ -261,28 +281,32 @@ def landed_documents(spark: SparkSession, lake: Lake) -> DataFrame:
 def urban_daily_refresh(spark: SparkSession, tables: dict[str, DataFrame], lake: Lake) -> DataFrame:
     """Run every feed from landed data to the cross-feed table, each step after the layers it reads.
 
-    A failure while cleaning one feed is logged and does not stop the
-    others. Returns the row count of every written indicator and cross table.
+    When cleaning one feed fails, the others are still brought up to date, each as far as it
+    depends on no other; the job then fails with the first error, so that nobody takes old
+    tables for new ones. Returns the row count of every written indicator and cross table.
     """
     bike_poll_landing(spark, tables["bike_networks"], tables["bike_network_polls"], lake)
-    cleaning = {
-        "weather": lambda: write_weather_silver(tables["weather_lines"], lake),
-        "bikes": lambda: write_partitions(bike_silver_rows(SB.bike_snapshot_scan(tables["bike_snapshots"])),
-                                          lake.silver_bikes, ["date", "snapshot_id"], ["station_id"]),
-        "air": lambda: write_partitions(air_silver_rows(tables["air_snapshots"]), lake.silver_air,
-                                        ["city", "date", "file_path"], ["sensor_id"]),
+    feeds = {
+        "weather": (lambda: write_weather_silver(tables["weather_lines"], lake), lambda: weather_silver_to_gold(spark, lake)),
+        "bikes": (lambda: write_bike_silver(SB.bike_snapshot_scan(tables["bike_snapshots"]), lake),
+                  lambda: bike_silver_to_gold(spark, lake)),
+        "air": (lambda: write_air_silver(tables["air_snapshots"], lake), lambda: air_silver_to_gold(spark, lake)),
     }
-    for feed, run in cleaning.items():
+    results, failures = {}, []
+    for feed, (clean, aggregate) in feeds.items():
         try:
-            run()
-        except Exception:
-            log.exception("cleaning of the %s feed failed; other feeds continue", feed)
+            clean()
+            results[feed] = aggregate()
+        except Exception as error:
+            log.exception("the %s feed failed; other feeds continue", feed)
+            failures.append((feed, error))
     overwrite_table(ingest_audit(tables["weather_files"], tables["weather_lines"]), lake.weather_audit)
-    results = [weather_silver_to_gold(spark, lake), bike_silver_to_gold(spark, lake)]
-    air = air_silver_to_gold(spark, lake)
+    if failures:
+        raise RuntimeError(f"not refreshed: {', '.join(feed for feed, _ in failures)} and the cross-feed table") from failures[0][1]
+    air = results.pop("air")
     cross = cross_merge_job(spark, tables["station_catalog"], lake)
     counts = spark.createDataFrame([], "table_name string, n_rows bigint")
-    for r in results:
+    for r in results.values():
         counts = counts.unionByName(r)
     extra = (air.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("air_daily_wide").alias("table_name"), "n_rows")
              .unionByName(cross.agg(F.count(F.lit(1)).alias("n_rows"))

@@ -14,7 +14,7 @@ from urbanflux.operators import bikes as B
 from urbanflux.plans import jobs as J
 from urbanflux.plans.layers import SILVER_BIKES, Lake
 from urbanflux.sinks.documents import write_snapshot_documents
-from urbanflux.sinks.files import read_layer, write_partitions
+from urbanflux.sinks.files import read_layer
 from urbanflux.session import apply_required_conf, lake_dir
 from urbanflux.sources import bikes as SB
 from urbanflux.sources.tables import LANDED_TABLES, load
@@ -47,11 +47,7 @@ def air_bronze_to_silver(spark: SparkSession, base: str) -> DataFrame:
 def silver_partitioned_sink(spark: SparkSession, base: str) -> DataFrame:
     """Write all three Silver layers and list every written partition with its row count."""
     lake = _setup(spark, base, "silver_partitioned_sink")
-    J.write_weather_silver(load(spark, base, "weather_lines"), lake)
-    write_partitions(J.bike_silver_rows(SB.bike_snapshot_scan(load(spark, base, "bike_snapshots"))),
-                       lake.silver_bikes, ["date", "snapshot_id"], ["station_id"])
-    write_partitions(J.air_silver_rows(load(spark, base, "air_snapshots")), lake.silver_air,
-                       ["city", "date", "file_path"], ["sensor_id"])
+    _clean_all(spark, base, lake)
     return J.silver_partitions(spark, lake)
 
 
@@ -89,10 +85,8 @@ def air_silver_to_gold(spark: SparkSession, base: str) -> DataFrame:
 
 def _clean_all(spark: SparkSession, base: str, lake: Lake) -> None:
     J.write_weather_silver(load(spark, base, "weather_lines"), lake)
-    write_partitions(J.bike_silver_rows(SB.bike_snapshot_scan(load(spark, base, "bike_snapshots"))),
-                       lake.silver_bikes, ["date", "snapshot_id"], ["station_id"])
-    write_partitions(J.air_silver_rows(load(spark, base, "air_snapshots")), lake.silver_air,
-                       ["city", "date", "file_path"], ["sensor_id"])
+    J.write_bike_silver(SB.bike_snapshot_scan(load(spark, base, "bike_snapshots")), lake)
+    J.write_air_silver(load(spark, base, "air_snapshots"), lake)
 
 
 def cross_merge_job(spark: SparkSession, base: str) -> DataFrame:
@@ -135,7 +129,7 @@ def layer_union_scan(spark: SparkSession, base: str) -> DataFrame:
     """Write the Silver bike layer, then read every file of it back as one table by column name."""
     lake = _setup(spark, base, "layer_union_scan")
     J.bike_bronze_to_silver(spark, SB.bike_snapshot_scan(load(spark, base, "bike_snapshots")), lake)
-    return read_layer(spark, lake.silver_bikes, SILVER_BIKES).select(*B.CLEAN_COLUMNS)
+    return read_layer(spark, lake.silver_bikes, SILVER_BIKES, skip_unreadable=True).select(*B.CLEAN_COLUMNS)
 
 
 def city_partition_scan(spark: SparkSession, base: str, city: str = "lyon") -> DataFrame:
@@ -145,15 +139,16 @@ def city_partition_scan(spark: SparkSession, base: str, city: str = "lyon") -> D
     return J.read_air_silver_city(spark, lake, city)
 
 
-def weather_incremental_ingest(spark: SparkSession, base: str, batch_files: int = 8) -> DataFrame:
+def weather_incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Clean landed weather files incrementally, oldest first, stopping once and resuming.
 
     The first call commits two batches and stops; the second resumes after
-    the last committed file and finishes. The result is the per-partition
+    the last committed file and finishes. A batch is a fifth of the files. The result is the per-partition
     summary of the cleaned layer, the same as a single full run.
     """
     lake = _setup(spark, base, "weather_incremental_ingest")
     files, lines = load(spark, base, "weather_files"), load(spark, base, "weather_lines")
+    batch_files = files.count() // 5 + 1
     SWI.ingest_pending(spark, files, lines, lake, batch_files=batch_files, max_batches=2)
     SWI.ingest_pending(spark, files, lines, lake, batch_files=batch_files)
     return SWI.silver_summary(spark, lake)

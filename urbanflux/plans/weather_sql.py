@@ -6,12 +6,12 @@ from __future__ import annotations
 from urbanflux import config as C
 from urbanflux.plans import sql_parts as P
 
-_TOKEN = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_TOKEN = ',("(?:[^"]|"")*"|[^,]*)'
 _FIELDS = (("STATION", "station"), ("DATE", "date"), ("TMP", "tmp"), ("WND", "wnd"), ("SLP", "slp"),
            ("AA1", "aa1"), ("VIS", "vis"))
 
 WEATHER_SCAN_CTE = f"""headers AS (
-  SELECT file_path, list_transform(regexp_extract_all(header, '{_TOKEN}', 1),
+  SELECT file_path, list_transform(regexp_extract_all(',' || header, '{_TOKEN}', 1),
                                    lambda t: upper({P.strip_ws(P.unquote('t'))})) AS names
   FROM (SELECT file_path, min(line) AS header FROM weather_lines WHERE line_no = 0 GROUP BY file_path) h
 ),
@@ -21,7 +21,7 @@ positions AS (
   FROM headers
 ),
 data AS (
-  SELECT file_path, line_no, regexp_extract_all(line, '{_TOKEN}', 1) AS tokens
+  SELECT file_path, line_no, regexp_extract_all(',' || line, '{_TOKEN}', 1) AS tokens
   FROM weather_lines WHERE line_no >= 1 AND regexp_matches(line, '\\S')
 ),
 weather_scan AS (

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -48,18 +50,28 @@ def apply_required_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+@cache
+def _local_root(application: str) -> str:
+    """One temporary folder for each session on a single machine."""
+    return tempfile.mkdtemp(prefix=f"urbanflux-{application}-")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for written tables and stream checkpoints.
 
     Taken from ``spark.urbanflux.lakeRoot`` when set, else from the session's
-    checkpoint folder (``spark.checkpoint.dir``), else the SQL warehouse.
+    checkpoint folder (``spark.checkpoint.dir``). A session on one machine may
+    have neither and gets a temporary folder; on a cluster that is an error.
     """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        root = sc_dir or spark.conf.get("spark.sql.warehouse.dir")
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a folder that all executors share")
+        root = _local_root(spark.sparkContext.applicationId)
     return root.rstrip("/")
 
 

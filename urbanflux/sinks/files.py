@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = (),
+                     whole_layer: bool = False) -> None:
     """Write Parquet (Snappy) partitioned by ``partition_by``, replacing only the partitions present.
 
     Dynamic partition overwrite makes a rerun over the same input rewrite
-    exactly the partitions it covers and leave the others alone. Rows are
+    exactly the partitions it covers and leave the others alone. With
+    ``whole_layer`` the rows are all the layer should hold, and partitions
+    without rows go: a late file may take the last row of one. Rows are
     rebalanced on the partition columns, so each partition is written by
     few tasks while adaptive execution splits a partition that holds a large
     share of the rows into several files; rows are sorted within each file.
@@ -21,7 +24,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole_layer else "dynamic")
         .option("compression", "snappy")
         .partitionBy(*partition_by)
         .parquet(path))
@@ -35,14 +38,15 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.parquet(path)
 
 
-def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_layer(spark: SparkSession, path: str, schema: T.StructType, skip_unreadable: bool = False) -> DataFrame:
     """Every Parquet file under ``path`` as one table, columns matched by name.
 
-    A column missing from a file is null for its rows; files that cannot be
-    read are skipped. Partition folders (``name=value``) become columns when
+    A column missing from a file is null for its rows. A file that cannot be
+    read is an error, since what is read may replace what is stored;
+    reports may pass ``skip_unreadable`` to go on without it. Partition folders (``name=value``) become columns when
     they are part of ``schema``.
     """
     return (spark.read.schema(schema)
-            .option("ignoreCorruptFiles", "true")
+            .option("ignoreCorruptFiles", str(skip_unreadable).lower())
             .option("recursiveFileLookup", "false")
             .parquet(path))

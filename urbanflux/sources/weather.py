@@ -21,6 +21,9 @@ WEATHER_FIELDS: tuple[tuple[str, str], ...] = (
 )
 REQUIRED_HEADER = ("STATION", "DATE")
 
+# Header rows take about 100 bytes each, so this many stay within 5 MB.
+MAX_BROADCAST_FILES = 50_000
+
 # A header holding a control character (other than tab) or U+FFFD was not decodable text.
 _UNREADABLE_TEXT = r"[\p{Cc}\x{FFFD}&&[^\t]]"
 
@@ -54,16 +57,17 @@ def lines_with_header(lines: DataFrame) -> DataFrame:
 
     Adds ``tokens`` (the raw fields of the line), ``n_fields`` and the header
     columns of :func:`file_headers`. The header table has one row per landed
-    file, which grows with the station count, so it is not broadcast: lines
-    are hash-partitioned by file and joined to a per-task hash table of
-    headers. That one shuffle also clusters the lines by file for the
-    per-file deduplication, which then needs no exchange of its own. Lines
-    are split after the shuffle, in parallel over all tasks, inside a
-    one-row generator so that filters on the fields cannot be pushed into
-    the join and split the line a second time.
+    file. Up to ``MAX_BROADCAST_FILES`` files, which are counted first, it is sent
+    to all tasks and lines are split where they are read, so only typed columns
+    are ever shuffled. With more files, lines are partitioned by file and joined
+    there, and the per-file deduplication uses the same partitioning. Lines are
+    split inside a one-row generator, so that filters on the fields cannot be
+    pushed below it and split the line a second time.
     """
     data = lines.filter((F.col("line_no") >= 1) & F.col("line").rlike(r"\S")).select("file_path", "line_no", "line")
-    joined = data.join(file_headers(lines).hint("shuffle_hash"), "file_path", "inner")
+    headers = file_headers(lines).drop("header_names")
+    few = lines.filter(F.col("line_no") == 0).limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES
+    joined = data.join(F.broadcast(headers) if few else headers.hint("shuffle_hash"), "file_path", "inner")
     return seal(joined, csv_tokens(F.col("line")).alias("tokens")).drop("line").withColumn("n_fields", F.size("tokens"))
 
 

@@ -45,7 +45,9 @@ def ingest_batch(spark: SparkSession, batch_files: DataFrame, lines: DataFrame,
     """
     ensure_checkpoint_dir(spark, lake.path("checkpoints", "rdd"))
     paths = batch_files.select("file_path")
-    batch_lines = lines.join(paths, "file_path", "left_semi")
+    # The range lets Parquet skip row groups without any of the batch's files.
+    first, last = batch_files.agg(F.min("file_path"), F.max("file_path")).first()
+    batch_lines = lines.where(F.col("file_path").between(first, last)).join(paths, "file_path", "left_semi")
     fresh = W.weather_clean_with_source(SW.weather_csv_scan(batch_lines)).select(*SILVER_WEATHER.fieldNames())
     if layer_exists(spark, lake.silver_weather):
         table = read_layer(spark, lake.silver_weather, SILVER_WEATHER)
