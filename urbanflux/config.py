@@ -81,3 +81,6 @@ CROSS_DEFAULTS: dict[str, object] = {
 
 # Weather history window: the current year and the five before it.
 WEATHER_HISTORY_YEARS = 5
+
+# Micrograms per cubic metre of one ppb of a gas at 20 °C and 1 atm.
+UGM3_PER_PPB = {"no2": 1.9125, "o3": 1.9957, "co": 1.1642}

@@ -8,6 +8,8 @@ the index, rankings and profiles are projections of that small table.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,9 +96,15 @@ def _located(documents: DataFrame, use_locality: bool = True) -> DataFrame:
     return seal(near, city.alias("city")).drop("__lat", "__lon", "__near")
 
 
-def flatten_with_city(documents: DataFrame, use_locality: bool = True) -> DataFrame:
-    """Flattened readings (as :func:`air_flatten`) with the city of their location."""
-    return flatten_locations(_located(documents, use_locality), ("city",))
+def flatten_with_city(documents: DataFrame, use_locality: bool = True, landed_location: bool = False) -> DataFrame:
+    """Flattened readings (as :func:`air_flatten`) with the city of their location.
+
+    ``landed_location`` adds ``location``, the location as landed, in JSON.
+    """
+    located = _located(documents, use_locality)
+    if landed_location:
+        return flatten_locations(located.withColumn("location", F.to_json("loc.location")), ("city", "location"))
+    return flatten_locations(located, ("city",))
 
 
 def nearest_city_of_locations(documents: DataFrame) -> DataFrame:
@@ -112,6 +120,43 @@ def city_locality_fallback(documents: DataFrame) -> DataFrame:
             .filter(F.col("city").isNotNull()))
 
 
+def value_in_ugm3(pollutant, value, unit) -> F.Column:
+    """A reading in µg/m³; null for a null value or a unit that can't be converted.
+
+    Gases convert from ppb and ppm, particles don't. Products are taken in decimals, so
+    that 0.0123 ppm and 12.3 ppb give the same result.
+    """
+    name = F.translate(F.lower(F.trim(unit)), "\u00b5\u03bc\u00b3", "uu3")
+    factor = None
+    for gas, per_ppb in C.UGM3_PER_PPB.items():
+        for text, times in (("ppb", 1), ("ppm", 1000)):
+            per_unit = F.lit(Decimal(str(per_ppb)) * times).cast("decimal(9,4)")
+            here = (pollutant == gas) & (name == text)
+            factor = F.when(here, per_unit) if factor is None else factor.when(here, per_unit)
+    exact = value.try_cast("decimal(27,20)") * factor
+    return F.when(name == "ug/m3", value).otherwise(F.coalesce(exact.cast("double"), value * factor.cast("double")))
+
+
+def readings_in_ugm3(documents: DataFrame) -> DataFrame:
+    """Readings of a tracked pollutant, by exact name, in a city, with ``value_ugm3``; null where the unit can't be converted."""
+    rows = flatten_with_city(documents).select(
+        *READING_KEY, F.col("sensor_id").cast("string").alias("sensor_id"),
+        pollutant_by_name(F.col("parameter_name")).alias("pollutant"),
+        reading_time(F.col("datetime"), F.col("file_path")).alias("timestamp"), "value", "unit", "city")
+    rows = rows.where(F.col("pollutant").isNotNull() & F.col("city").isNotNull())
+    return rows.select("*", F.to_date("timestamp").alias("date"),
+                       value_in_ugm3(F.col("pollutant"), F.col("value"), F.col("unit")).alias("value_ugm3"))
+
+
+UGM3_COLUMNS = ("sensor_id", "pollutant", "timestamp", "city", "date", "value", "unit", "value_ugm3")
+
+
+def air_unit_harmonisation(readings: DataFrame) -> DataFrame:
+    """Each (sensor, pollutant, time) once, with a plausible value in µg/m³."""
+    kept = readings.where(plausible_value(F.col("value_ugm3")))
+    return keep_first(kept, ["sensor_id", "pollutant", "timestamp"], list(READING_KEY)).select(*UGM3_COLUMNS)
+
+
 def clean_readings(documents: DataFrame, pollutant_rule=pollutant_by_substring) -> DataFrame:
     """Every reading that survives cleaning, before deduplication, with its source position.
 

@@ -8,7 +8,7 @@ of how Spark splits and combines partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanflux import config as C
@@ -24,9 +24,11 @@ EMPTY_BELOW_MILLI = round(C.BIKE_EMPTY_BELOW * 1000)
 FULL_ABOVE_MILLI = round(C.BIKE_FULL_ABOVE * 1000)
 
 
-def bike_clean_with_source(records: DataFrame) -> DataFrame:
+def bike_clean_with_source(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned station rows that still carry ``snapshot_id`` and ``pos``.
 
+    ``extra`` may ask for ``bikes_known``: whether the landed record had a bike count.
+
     In order: rows missing a coordinate are dropped (0 is a coordinate);
     rows missing both counts are dropped; a missing count becomes 0;
     ``total_docks`` is their sum and must be positive. The time is parsed
@@ -40,13 +42,14 @@ def bike_clean_with_source(records: DataFrame) -> DataFrame:
                 "snapshot_id", "pos", "station_id",
                 parse_bike_time(F.col("timestamp")).alias("timestamp"),
                 "station_name", "latitude", "longitude",
+                F.col("bikes_available").isNotNull().alias("bikes_known"),
                 F.coalesce("bikes_available", F.lit(0)).alias("bikes_available"),
                 F.coalesce("free_slots", F.lit(0)).alias("free_slots"),
                 "reseau", "ville")
             .withColumn("total_docks", F.col("bikes_available") + F.col("free_slots"))
             .filter(F.col("total_docks") > 0))
     first = keep_first(kept, ["station_id", "timestamp"], ["snapshot_id", "pos"])
-    return first.select("snapshot_id", "pos", *CLEAN_COLUMNS)
+    return first.select("snapshot_id", "pos", *CLEAN_COLUMNS, *extra)
 
 
 def bike_clean(records: DataFrame) -> DataFrame:
@@ -193,3 +196,25 @@ def station_daily_balance(filled: DataFrame) -> DataFrame:
         F.count_if(F.col("fill_milli") < EMPTY_BELOW_MILLI).alias("n_empty"),
         F.count_if(F.col("fill_milli") > FULL_ABOVE_MILLI).alias("n_saturated"),
         (F.sum("fill_milli") / F.count(F.lit(1)) / 1000.0).alias("avg_fill"))
+
+
+def bike_station_activity(clean: DataFrame) -> DataFrame:
+    """Bikes taken from and returned to each station per UTC day, and its busiest hour.
+
+    A change is the difference to the station's previous known count, however long ago, and
+    belongs to the hour of the later one. Takes cleaned rows with ``bikes_known``; a missing
+    count is no count of 0. The busiest hour is the earliest with the most bikes moved, null
+    when none moved.
+    """
+    before = F.lag("bikes_available").over(Window.partitionBy("station_id").orderBy("timestamp"))
+    changes = (clean.where(F.col("bikes_known") & F.col("station_id").isNotNull() & F.col("timestamp").isNotNull())
+               .select("station_id", "timestamp", (F.col("bikes_available") - before).cast("long").alias("change"))
+               .where(F.col("change").isNotNull()))
+    hours = changes.groupBy("station_id", F.to_date("timestamp").alias("date"), F.hour("timestamp").alias("hour")).agg(
+        F.count("*").alias("n"), F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("taken"),
+        F.sum(F.greatest("change", F.lit(0))).alias("returned"))
+    moved = F.col("taken") + F.col("returned")
+    return hours.groupBy("station_id", "date").agg(
+        F.sum("n").alias("n_changes"), F.sum("taken").alias("n_taken"), F.sum("returned").alias("n_returned"),
+        F.max(F.when(moved > 0, F.struct(moved.alias("moved"), (-F.col("hour")).alias("h")))).alias("top"),
+    ).select("station_id", "date", "n_changes", "n_taken", "n_returned", (-F.col("top.h")).alias("busiest_hour"))

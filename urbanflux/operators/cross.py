@@ -7,12 +7,12 @@ shuffle of a few rows per city-day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanflux import config as C
 from urbanflux.functions.numeric import varies
-from urbanflux.operators.air import WIDE_COLUMNS
+from urbanflux.operators.air import WIDE_COLUMNS, air_quality_index
 from urbanflux.operators.weather import correlation_matrix
 
 WEATHER_DAILY_COLUMNS = ("avg_temperature", "max_temperature", "min_temperature", "avg_wind_speed",
@@ -122,3 +122,23 @@ def bike_usage_in_rain(bikes_daily: DataFrame, rain_days: DataFrame) -> DataFram
     """Bike usage on rainy versus dry city-days."""
     rows = bikes_daily.join(rain_days, ["city", "date"], "inner")
     return _usage_by(rows, F.col("rain_class"), "rain_class")
+
+
+def pollution_episode_periods(merged: DataFrame) -> DataFrame:
+    """Runs of consecutive episode days per city, with weather and bike use beside the usual levels.
+
+    A date without a row ends a run. The usual levels are the means over the city's days
+    outside all runs. Dates less their rank are equal exactly within a run, so one window
+    over the small daily table finds them.
+    """
+    measures = {"temperature": "avg_temperature", "wind_speed": "avg_wind_speed", "usage_pressure": "avg_usage_pressure"}
+    peak = air_quality_index(merged.select(*WIDE_COLUMNS)).select("city", "date", "aqi_score")
+    rank = F.row_number().over(Window.partitionBy("city").orderBy("date"))
+    periods = (merged.where("pollution_episode_flag").join(peak, ["city", "date"])
+               .withColumn("run", F.date_sub("date", rank)).groupBy("city", "run").agg(
+                   F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("n_days"),
+                   F.max("aqi_score").alias("peak_aqi"), *[F.avg(c).alias(c) for c in measures.values()]))
+    usual = merged.where(~F.coalesce("pollution_episode_flag", F.lit(False))).groupBy("city").agg(
+        *[F.avg(c).alias(f"usual_{name}") for name, c in measures.items()])
+    return periods.join(usual, "city", "left").select(
+        "city", "start_date", "end_date", "n_days", "peak_aqi", *measures.values(), *[f"usual_{name}" for name in measures])

@@ -89,3 +89,8 @@ def city_daily_bikes(spark: SparkSession, base: str) -> DataFrame:
 def station_daily_balance(spark: SparkSession, base: str) -> DataFrame:
     """Per station and day, snapshots nearly empty or nearly full."""
     return B.station_daily_balance(filled(spark, base))
+
+
+def bike_station_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Bikes taken and returned per station and day, and its busiest hour."""
+    return B.bike_station_activity(B.bike_clean_with_source(records(spark, base), ("bikes_known",)))

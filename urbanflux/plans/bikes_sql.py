@@ -130,3 +130,24 @@ SELECT station_id, CAST(timestamp AS DATE) AS date, count(*) AS n_snapshots,
        count(*) FILTER (WHERE fill_milli > {_FULL}) AS n_saturated,
        CAST(sum(fill_milli) AS DOUBLE) / count(*) / 1000.0 AS avg_fill
 FROM bike_filled WHERE timestamp IS NOT NULL AND station_id IS NOT NULL GROUP BY 1, 2"""
+
+BIKE_STATION_ACTIVITY = f"""WITH {BIKE_CLEAN_CTE},
+known AS (
+  SELECT s.station_id, s.timestamp, s.bikes_available FROM bike_source s
+  JOIN bike_records r ON r.snapshot_id = s.snapshot_id AND r.pos = s.pos AND r.station_id = s.station_id
+  WHERE r.bikes_available IS NOT NULL AND s.timestamp IS NOT NULL
+  GROUP BY ALL
+),
+changes AS (
+  SELECT station_id, timestamp, bikes_available - lag(bikes_available) OVER (PARTITION BY station_id ORDER BY timestamp) AS change
+  FROM known
+),
+hours AS (
+  SELECT station_id, CAST(timestamp AS DATE) AS date, hour(timestamp) AS h, count(*) AS n,
+         sum(greatest(-change, 0)) AS taken, sum(greatest(change, 0)) AS returned
+  FROM changes WHERE change IS NOT NULL GROUP BY ALL
+)
+SELECT station_id, date, CAST(sum(n) AS BIGINT) AS n_changes, CAST(sum(taken) AS BIGINT) AS n_taken,
+       CAST(sum(returned) AS BIGINT) AS n_returned,
+       first(h ORDER BY taken + returned DESC, h) FILTER (WHERE taken + returned > 0) AS busiest_hour
+FROM hours GROUP BY station_id, date"""

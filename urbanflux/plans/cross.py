@@ -69,3 +69,8 @@ def bike_usage_in_rain(spark: SparkSession, base: str) -> DataFrame:
     """Bike usage on rainy versus dry days."""
     rain = X.city_rain_days(weather_plans.by_city_table(spark, base))
     return X.bike_usage_in_rain(bike_plans.city_daily_bikes(spark, base), rain)
+
+
+def pollution_episode_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Pollution episodes as periods of days, with weather and bike use then and usually."""
+    return X.pollution_episode_periods(merged_table(spark, base))

@@ -18,6 +18,7 @@ from urbanflux.functions.dedup import keep_first
 from urbanflux.operators import air as A
 from urbanflux.operators import bikes as B
 from urbanflux.operators import cross as X
+from urbanflux.operators import rejects as R
 from urbanflux.operators import weather as W
 from urbanflux.plans.layers import NULL_DATE_PARTITION, SILVER_AIR, SILVER_BIKES, SILVER_WEATHER, Lake
 from urbanflux.sinks.documents import read_snapshot_documents, write_snapshot_documents
@@ -261,6 +262,31 @@ def gold_sink(spark: SparkSession, catalog: DataFrame, lake: Lake) -> DataFrame:
     return bikes.unionByName(_gold_counts(spark, {"air_daily_wide": air_path, "city_daily_defaults": cross_path}))
 
 
+def air_unit_harmonisation(spark: SparkSession, documents: DataFrame, lake: Lake) -> DataFrame:
+    """Write readings in µg/m³, the readings left out for their unit, and daily means with their limits.
+
+    Returns the converted readings as written.
+    """
+    readings = A.readings_in_ugm3(documents)
+    path = lake.path("silver", "air_ugm3")
+    write_partitions(A.air_unit_harmonisation(readings), path, ["city", "date"], ["sensor_id"], whole_layer=True)
+    overwrite_table(readings.where("value is not null and value_ugm3 is null"), lake.path("quarantine", "air_units"))
+    converted = spark.read.schema(A.air_unit_harmonisation(readings).schema).parquet(path)
+    daily = A.air_exceedance(A.air_daily_stats(converted.withColumn("value", F.col("value_ugm3"))))
+    overwrite_table(daily, lake.gold("air", "air_daily_ugm3"))
+    return converted.select(*A.UGM3_COLUMNS)
+
+
+def rejected_records(spark: SparkSession, tables: dict[str, DataFrame], lake: Lake) -> DataFrame:
+    """Write every record that cleaning drops, with its landed fields as JSON and the reason."""
+    rejected = (R.rejected_weather(SW.weather_csv_scan(tables["weather_lines"]))
+                .unionByName(R.rejected_bikes(SB.bike_snapshot_scan(tables["bike_snapshots"])))
+                .unionByName(R.rejected_air(tables["air_snapshots"])))
+    path = lake.path("quarantine", "records")
+    overwrite_table(rejected, path, ["feed"])
+    return spark.read.schema(rejected.schema).parquet(path).select("feed", "file_path", "record", "reason")
+
+
 # ---------------------------------------------------------------- Bronze landing
 
 def bike_poll_landing(spark: SparkSession, networks: DataFrame, polls: DataFrame, lake: Lake) -> DataFrame:

@@ -152,3 +152,16 @@ def weather_incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
     SWI.ingest_pending(spark, files, lines, lake, batch_files=batch_files, max_batches=2)
     SWI.ingest_pending(spark, files, lines, lake, batch_files=batch_files)
     return SWI.silver_summary(spark, lake)
+
+
+def air_unit_harmonisation(spark: SparkSession, base: str) -> DataFrame:
+    """Air readings converted to µg/m³, with daily means and limits drawn from them."""
+    lake = _setup(spark, base, "air_unit_harmonisation")
+    return J.air_unit_harmonisation(spark, load(spark, base, "air_snapshots"), lake)
+
+
+def rejected_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every weather, bike and air record that cleaning drops, with the reason."""
+    lake = _setup(spark, base, "rejected_records")
+    return J.rejected_records(spark, {name: load(spark, base, name) for name in
+                                      ("weather_lines", "bike_snapshots", "air_snapshots")}, lake)

@@ -194,7 +194,7 @@ city_daily_weather AS (
          coalesce(exact_t > {C.CITY_HOT_ABOVE_C}, false) AS is_extreme_hot,
          coalesce(exact_t < {C.CITY_COLD_BELOW_C}, false) AS is_extreme_cold,
          coalesce(exact_w > {C.CITY_WIND_ABOVE_MS}, false) AS is_extreme_wind,
-         {P.rint('exact_t - avg(exact_t) OVER (PARTITION BY city, month(date))', 1)} AS temp_anomaly
+         round_even(round((exact_t - avg(exact_t) OVER (PARTITION BY city, month(date))) * 10.0, 8), 0) / 10.0 AS temp_anomaly
   FROM we
 )"""
 

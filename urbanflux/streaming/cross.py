@@ -15,33 +15,35 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanflux.functions.geo import UNKNOWN_CITY, with_nearest_city
 from urbanflux.operators import air as A
 from urbanflux.operators import bikes as B
 from urbanflux.operators import cross as X
-from urbanflux.sinks.files import read_layer, write_partitions
-from urbanflux.streaming.ingest import (AIR_STREAM_TABLE, BIKE_STREAM_TABLE, start_air_stream,
-                                        start_bike_stream)
-from urbanflux.streaming.merge import layer_exists
+from urbanflux.sinks.files import write_partitions
+from urbanflux.streaming.ingest import (AIR_ORDER, AIR_STREAM_TABLE, BIKE_ORDER, BIKE_STREAM_TABLE,
+                                        start_air_stream, start_bike_stream)
+from urbanflux.streaming.merge import layer_exists, read_merged
 
 
 def refresh_city_days(spark: SparkSession, touched: DataFrame, weather_daily: DataFrame,
                       bike_table: str, air_table: str, cross_table: str) -> None:
-    """Recompute the cross rows of the ``touched`` (city, date) pairs and replace their partitions."""
+    """Recompute the cross rows of the ``touched`` (city, date) pairs and replace their partitions.
+
+    A city-day that has lost its last air reading gets a row of nulls in place of its old one.
+    """
     touched = touched.select("city", "date").distinct()
     if not layer_exists(spark, air_table):
         return
-    air = read_layer(spark, air_table, AIR_STREAM_TABLE).join(touched, ["date", "city"], "left_semi")
+    air = read_merged(spark, air_table, AIR_STREAM_TABLE, AIR_ORDER).join(touched, ["date", "city"], "left_semi")
     wide = A.air_daily_wide(A.air_exceedance(A.air_daily_stats(air.select(*A.CLEAN_COLUMNS))))
     if layer_exists(spark, bike_table):
         days = touched.select(F.date_format("date", "yyyy-MM-dd").alias("date")).distinct()
-        bikes = read_layer(spark, bike_table, BIKE_STREAM_TABLE).join(days, "date", "left_semi")
+        bikes = read_merged(spark, bike_table, BIKE_STREAM_TABLE, BIKE_ORDER).join(days, "date", "left_semi")
         bikes_daily = B.city_daily_bikes(B.with_fill(bikes.select("snapshot_id", "pos", *B.CLEAN_COLUMNS)))
     else:
         bikes_daily = spark.createDataFrame([], "city string, date date, avg_usage_pressure double, "
                                                 "critical_stations_count bigint")
     merged = X.city_daily_defaults(X.city_daily_merge(wide, weather_daily, bikes_daily))
-    write_partitions(merged.join(touched, ["city", "date"], "left_semi"), cross_table, ["city", "date"])
+    write_partitions(touched.join(merged, ["city", "date"], "left"), cross_table, ["city", "date"])
 
 
 def start_city_daily_refresh(spark: SparkSession, bike_landing: str, air_landing: str, weather_daily: DataFrame,
@@ -53,15 +55,14 @@ def start_city_daily_refresh(spark: SparkSession, bike_landing: str, air_landing
     """
     lock = threading.Lock()
 
-    def after_bikes(clean: DataFrame, batch_id: int) -> None:
-        rows = clean.filter(F.col("timestamp").isNotNull()).select(
-            "latitude", "longitude", F.to_date("timestamp").alias("date")).distinct()
-        touched = with_nearest_city(rows, "latitude", "longitude").filter(F.col("city") != UNKNOWN_CITY)
-        refresh_city_days(clean.sparkSession, touched, weather_daily, bike_table, air_table, cross_table)
+    def after_bikes(dates: DataFrame, batch_id: int) -> None:
+        if layer_exists(dates.sparkSession, air_table):
+            days = dates.select(F.col("date").try_cast("date").alias("date"))
+            touched = read_merged(dates.sparkSession, air_table, AIR_STREAM_TABLE, AIR_ORDER).join(days, "date", "left_semi")
+            refresh_city_days(dates.sparkSession, touched, weather_daily, bike_table, air_table, cross_table)
 
-    def after_air(clean: DataFrame, batch_id: int) -> None:
-        refresh_city_days(clean.sparkSession, clean.select("city", "date"), weather_daily,
-                          bike_table, air_table, cross_table)
+    def after_air(city_days: DataFrame, batch_id: int) -> None:
+        refresh_city_days(city_days.sparkSession, city_days, weather_daily, bike_table, air_table, cross_table)
 
     bikes = start_bike_stream(spark, bike_landing, bike_table, f"{checkpoint}/bikes", max_files_per_trigger,
                               available_now, on_batch=after_bikes, lock=lock)
@@ -72,4 +73,4 @@ def start_city_daily_refresh(spark: SparkSession, bike_landing: str, air_landing
 
 def read_cross_table(spark: SparkSession, cross_table: str) -> DataFrame:
     """The cross table as written by the refresh, in the cross-feed columns."""
-    return spark.read.parquet(cross_table).select(*X.CROSS_COLUMNS)
+    return spark.read.parquet(cross_table).where("pollution_episode_flag is not null").select(*X.CROSS_COLUMNS)

@@ -22,9 +22,8 @@ from urbanflux.functions.types import schema
 from urbanflux.operators import air as A
 from urbanflux.operators import bikes as B
 from urbanflux.plans.layers import NULL_DATE_PARTITION
-from urbanflux.sinks.files import read_layer
 from urbanflux.sources import bikes as SB
-from urbanflux.streaming.merge import ensure_checkpoint_dir, merge_keep_first
+from urbanflux.streaming.merge import ensure_checkpoint_dir, merge_keep_first, read_merged
 
 # Landed bike snapshot records, one row per element of a snapshot document.
 BIKE_LANDED = schema(
@@ -57,6 +56,10 @@ AIR_STREAM_TABLE = schema(
     "sensor_id string, pollutant string, timestamp timestamp, value double, unit string, latitude double, "
     "longitude double, file_path string, loc_pos int, sensor_pos int, date date, city string")
 
+# Of rows with one key the first by these columns stays.
+BIKE_ORDER = ("snapshot_id", "pos")
+AIR_ORDER = ("file_path", "loc_pos", "sensor_pos")
+
 
 def clean_bike_batch(landed: DataFrame) -> DataFrame:
     """Batch cleaner applied to one micro-batch of landed bike records."""
@@ -89,7 +92,7 @@ def start_bike_stream(spark: SparkSession, landing: str, table: str, checkpoint:
     the smallest (snapshot_id, pos). The table is partitioned by the date of
     the time, which the key determines, so a later batch finds and replaces
     an earlier row of the same key within that date only. ``on_batch`` is
-    called with each cleaned batch after it is merged; ``lock``, when given,
+    called after each merge with the partitions it replaced; ``lock``, when given,
     is held around the merge and that call.
     """
     ensure_checkpoint_dir(spark, f"{checkpoint}/rdd")
@@ -99,12 +102,13 @@ def start_bike_stream(spark: SparkSession, landing: str, table: str, checkpoint:
     source = reader.parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_bike_batch(batch)
+        clean = clean_bike_batch(batch).persist()
         with lock or nullcontext():
-            merge_keep_first(batch.sparkSession, clean, table, BIKE_STREAM_TABLE,
-                             ["station_id", "timestamp"], ["snapshot_id", "pos"], ["date"], ["date"])
+            replaced = merge_keep_first(batch.sparkSession, clean, table, BIKE_STREAM_TABLE,
+                                        ["station_id", "timestamp"], BIKE_ORDER, ["date"], ["date"])
             if on_batch is not None:
-                on_batch(clean, batch_id)
+                on_batch(replaced, batch_id)
+        clean.unpersist()
 
     return _start(spark, source, handle, checkpoint, available_now, processing_time)
 
@@ -125,22 +129,22 @@ def start_air_stream(spark: SparkSession, landing: str, table: str, checkpoint:
     source = reader.parquet(landing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_air_batch(batch)
+        clean = clean_air_batch(batch).persist()
         with lock or nullcontext():
-            merge_keep_first(batch.sparkSession, clean, table, AIR_STREAM_TABLE,
-                             ["sensor_id", "pollutant", "timestamp"], ["file_path", "loc_pos", "sensor_pos"],
-                             ["date", "city"], ["date"])
+            replaced = merge_keep_first(batch.sparkSession, clean, table, AIR_STREAM_TABLE,
+                                        ["sensor_id", "pollutant", "timestamp"], AIR_ORDER, ["date", "city"], ["date"])
             if on_batch is not None:
-                on_batch(clean, batch_id)
+                on_batch(replaced, batch_id)
+        clean.unpersist()
 
     return _start(spark, source, handle, checkpoint, available_now, processing_time)
 
 
 def read_bike_stream_table(spark: SparkSession, table: str) -> DataFrame:
     """The cleaned bike table written by the stream, in the cleaned-table columns."""
-    return read_layer(spark, table, BIKE_STREAM_TABLE).select(*B.CLEAN_COLUMNS)
+    return read_merged(spark, table, BIKE_STREAM_TABLE, BIKE_ORDER).select(*B.CLEAN_COLUMNS)
 
 
 def read_air_stream_table(spark: SparkSession, table: str) -> DataFrame:
     """The cleaned air table written by the stream, in the cleaned-table columns."""
-    return read_layer(spark, table, AIR_STREAM_TABLE).select(*A.CLEAN_COLUMNS)
+    return read_merged(spark, table, AIR_STREAM_TABLE, AIR_ORDER).select(*A.CLEAN_COLUMNS)

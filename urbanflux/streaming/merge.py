@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from urbanflux.functions.dedup import keep_first
@@ -32,7 +33,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
 
 def merge_keep_first(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
                      keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str],
-                     locate: Sequence[str]) -> None:
+                     locate: Sequence[str]) -> DataFrame:
     """Merge ``batch`` rows into the table at ``path`` keeping, per key, the row with the smallest ``order``.
 
     ``locate`` are partition columns derived from the key alone (for example
@@ -43,16 +44,30 @@ def merge_keep_first(spark: SparkSession, batch: DataFrame, path: str, schema: T
     recomputed rows are checkpointed to the shared checkpoint folder first,
     so the partitions are never read while they are being replaced. A
     replayed batch recomputes the same rows, so replays are harmless.
+
+    A partition whose last row has moved to another one gets a marker row, as an
+    overwrite leaves partitions without rows alone; :func:`read_merged` drops markers.
+    Returns the partitions that were replaced.
     """
     batch = batch.select(*schema.fieldNames())
+    partitions = list(partition_by)
+    affected = batch.select(*partitions).distinct()
+    candidates = batch
     if layer_exists(spark, path):
-        table = read_layer(spark, path, schema)
+        table = read_merged(spark, path, schema, order)
         touched = batch.select(*locate, *keys).distinct()
         matched = table.join(touched, [*locate, *keys], "left_semi")
-        affected = batch.select(*partition_by).unionByName(matched.select(*partition_by)).distinct()
-        current = table.join(affected, list(partition_by), "left_semi")
-        candidates = current.unionByName(batch)
-    else:
-        candidates = batch
+        affected = affected.unionByName(matched.select(*partitions)).distinct()
+        candidates = table.join(affected, partitions, "left_semi").unionByName(batch)
+    affected = affected.checkpoint(eager=True)
     winners = keep_first(candidates, list(keys), list(order)).checkpoint(eager=True)
-    write_partitions(winners, path, partition_by)
+    emptied = affected.join(winners.select(*partitions).distinct(), partitions, "left_anti")
+    markers = emptied.select(*[F.col(f.name) if f.name in partitions else F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in schema.fields])
+    write_partitions(winners.unionByName(markers), path, partition_by)
+    return affected
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType, order: Sequence[str]) -> DataFrame:
+    """The rows of a merged table. Each has a place it was landed at, which markers lack."""
+    return read_layer(spark, path, schema).where(F.col(order[0]).isNotNull())
