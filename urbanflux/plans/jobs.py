@@ -25,6 +25,7 @@ from urbanflux.sinks.documents import read_snapshot_documents, write_snapshot_do
 from urbanflux.sinks.files import overwrite_table, read_layer, write_partitions
 from urbanflux.sources import air as SA
 from urbanflux.sources import bikes as SB
+from urbanflux.sources import files as SFL
 from urbanflux.sources import weather as SW
 
 log = logging.getLogger(__name__)
@@ -340,6 +341,18 @@ def urban_daily_refresh(spark: SparkSession, tables: dict[str, DataFrame], lake:
     return counts.unionByName(extra)
 
 
+def landed_files_refresh(spark: SparkSession, root: str, catalog: DataFrame, lake: Lake) -> DataFrame:
+    """From the landed files under ``root`` to the cleaned layers and the cross-feed table.
+
+    Files that hold no document are listed in the quarantine and stop nothing.
+    """
+    overwrite_table(SFL.unreadable_documents(spark, root), lake.path("quarantine", "unreadable_files"))
+    write_weather_silver(SFL.weather_file_lines(spark, root), lake)
+    write_bike_silver(SB.bike_snapshot_scan(SFL.bike_file_records(spark, root)), lake)
+    write_air_silver(SFL.air_file_documents(spark, root), lake)
+    return cross_merge_job(spark, catalog, lake)
+
+
 def read_air_silver_city(spark: SparkSession, lake: Lake, city: str) -> DataFrame:
     """One city's cleaned air readings, read from that city's folders only (partition pruning)."""
     return (read_layer(spark, lake.silver_air, SILVER_AIR).filter(F.col("city") == city)
