@@ -34,8 +34,9 @@ ROUNDS = 6
 _CLASSES, _START = 32, b"\x1f"
 # A longer word is read in windows of this many letters, so that endings don't outweigh its stem.
 _WINDOW, _STEP = 9, 4
-_MAX_KEPT = 400_000
-# Of a toxic text, at most so many words count as toxic, each with a piece this much more frequent than in clean texts.
+_MAX_KEPT = 250_000
+# Of a toxic text, at most so many words count as toxic, each with a piece this much more frequent than in clean
+# texts, and at least a third as much as the worst word's: the rest may be there by chance.
 _WORST_WORDS, _LEAST_EXCESS = 12, 4.0
 _SPACED = re.compile(r"(?<!\S)(?:\S\s){2,}\S(?!\S)")
 _WORD = re.compile(r"\S+")
@@ -203,7 +204,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, clean_uses: float = 1.0, n
     excess = {p: (n + 2) / (in_clean[p] * len(up) / len(down) + 2) for p, n in in_toxic.items()}
     ranked = [sorted(((max(map(excess.__getitem__, _pieces(w))), w) for w in words), reverse=True)[:_WORST_WORDS] for words in up]
     clean = sorted(set().union(*down))
-    uses = (Counter(w for words in ranked for value, w in words if value >= _LEAST_EXCESS)
+    uses = (Counter(w for words in ranked for value, w in words if value >= max(_LEAST_EXCESS, words[0][0] / 3))
             or Counter(words[0][1] for words in ranked))
     bad, often = map(list, zip(*sorted(uses.items())))
     often = np.array(often, dtype=float)
@@ -242,14 +243,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, id_col
     """Fit the model on labelled rows that ``may_learn`` selects, at most ``max_documents`` of each label.
 
     Rows are drawn by a hash of their identifier, so that the choice doesn't depend on how
-    the tables are stored.
+    the tables are stored. The drawn identifiers, few as they are, go to the texts.
     """
     draw = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = (labels.select(F.col(id_col).alias("doc_id"), (F.col(label_col) == 1).alias("toxic"))
                 .where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).where(may_learn).distinct())
     drawn = labelled.withColumn("rank", F.row_number().over(draw)).where(F.col("rank") <= max_documents).drop("rank")
     n_clean = labelled.where("not toxic").count()
-    sample = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(drawn, "doc_id")
+    sample = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "doc_id")
               .select("doc_id", "toxic", F.coalesce("text", F.lit("")).alias("text")).toPandas().sort_values("doc_id"))
     return fit_toxicity(sample["text"].tolist(), sample["toxic"].to_numpy(dtype=bool), max(1.0, n_clean / max_documents))
 
