@@ -125,7 +125,8 @@ def learn_languages(docs: DataFrame, may_learn: Column, id_col: str = "doc_id",
     """Fit the classifiers on at most ``max_documents`` whole texts, as many of each language.
 
     ``may_learn`` selects the rows that may be learned from. Rows are drawn by a hash of their
-    identifier, so that the choice doesn't depend on how the table is stored. Returns nothing
+    identifier, so that the choice doesn't depend on how the table is stored; the drawn
+    identifiers, few as they are, go to the texts. Returns nothing
     if no row has both a language and a letter.
     """
     labelled = (docs.where(may_learn & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
@@ -142,7 +143,7 @@ def learn_languages(docs: DataFrame, may_learn: Column, id_col: str = "doc_id",
             rows = [text_features(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r if r is None else r.tobytes() for r in rows], pa.binary())], ["lang", "features"])
 
-    sample = [row for row in labelled.join(drawn, "doc_id").select("lang", "text")
+    sample = [row for row in labelled.join(F.broadcast(drawn), "doc_id").select("lang", "text")
               .mapInArrow(run, "lang string, features binary").collect() if row.features is not None]
     if not sample:
         return None
