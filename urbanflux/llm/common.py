@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def share_code(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library from where this process has it.
+
+    On a cluster the library is installed on every machine or sent with ``--py-files``.
+    """
+    if spark.sparkContext.master.startswith("local"):
+        own = str(Path(__file__).resolve().parents[2])
+        paths = [p for p in spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep) if p and p != own]
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([own, *paths])
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder for tables written between steps, shared by all executors.
 
