@@ -16,7 +16,7 @@ from urbanflux.llm.exact_dedup import exact_duplicates
 from urbanflux.llm.packing import packed_documents
 from urbanflux.llm.pii import redacted
 from urbanflux.llm.quality_rules import quality_rules
-from urbanflux.llm.queries import tokenizer_file
+from urbanflux.llm.queries import documents, tokenizer_file
 from urbanflux.llm.simhash import near_duplicates
 
 
@@ -70,7 +70,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents in a folder of tables; returns where each token range is packed."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, folder)
     for name, stage in STAGES:
         docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
