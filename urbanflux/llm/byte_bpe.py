@@ -168,7 +168,7 @@ def encoded_and_decoded(docs: DataFrame, ranks_path: str, id_col: str = "doc_id"
         vocabulary = rank_vocabulary(ranks_path)
         for batch in batches:
             at = 0
-            for texts in in_slices(batch.column(1).to_pylist()):
+            for texts in in_slices(batch.column(1)):
                 raw = vocabulary.encode(texts)
                 ids = [np.frombuffer(r, "<u4") for r in raw]
                 columns = [batch.column(0).slice(at, len(texts)),

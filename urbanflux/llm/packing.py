@@ -28,7 +28,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = SEQU
         encode, end = file_encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             at = 0
-            for texts in in_slices(batch.column(1).to_pylist()):
+            for texts in in_slices(batch.column(1)):
                 rows, found = [], []
                 for row, raw in enumerate(encode(texts), at):
                     raw += end

@@ -90,7 +90,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         with store.open_output_stream(path) as out:
             for batch in batches:
                 doc_ids = iter(batch.column(0).to_pylist())
-                for texts in in_slices(batch.column(1).to_pylist()):
+                for texts in in_slices(batch.column(1)):
                     for raw in encode(texts):
                         ids = np.concatenate([np.frombuffer(raw, "<u4"), end])
                         own = frame(next(doc_ids), ids)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import re
 import struct
+from collections import Counter
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
@@ -35,9 +37,10 @@ def stretches(text: str) -> list[str]:
 
 class StretchEncoder:
     """Encodes texts through ``encode``, which takes stretches and returns the ids of each as
-    little-endian unsigned 32-bit integers. Up to ``max_kept`` stretches are remembered."""
+    little-endian unsigned 32-bit integers. About ``max_kept`` stretches are remembered; beyond
+    that only those that occur more than once in the texts at hand."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_kept: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], max_kept: int = 250_000):
         self._encode, self._max_kept, self._kept = encode, max_kept, {"": b""}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
@@ -47,7 +50,8 @@ class StretchEncoder:
         kept.update(zip(new, self._encode(new)))
         found = [b"".join(map(kept.__getitem__, own)) for own in cut]
         if len(kept) > self._max_kept:
-            self._kept = {"": b""}
+            uses = Counter(s for own in cut for s in own)
+            self._kept = {"": b""} | {s: kept[s] for s, n in uses.items() if n > 1}
         else:
             for s in new:
                 if len(s) > _LONGEST_KEPT:
@@ -55,10 +59,10 @@ class StretchEncoder:
         return found
 
 
-def in_slices(texts: list[str | None], size: int = 4_000_000) -> Iterator[list[str]]:
-    """The texts in order, null as empty, in lists of about ``size`` characters or one text."""
+def in_slices(texts: pa.Array, size: int = 1_000_000) -> Iterator[list[str]]:
+    """The texts of a column in order, null as empty, in lists of about ``size`` characters or one text."""
     own, length = [], 0
-    for text in texts:
+    for text in (text for at in range(0, len(texts), 100) for text in texts.slice(at, 100).to_pylist()):
         own.append(text or "")
         length += len(own[-1])
         if length >= size:
