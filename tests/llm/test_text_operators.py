@@ -123,6 +123,19 @@ def test_boilerplate_pages_go_and_copies_stay(spark, empty):
     assert quality_rules(empty).isEmpty()
 
 
+def test_lines_count_once_for_each_different_document(spark):
+    draw = random.Random(9)
+    fresh = lambda k: " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(k))
+    menu, refrain = [fresh(20) for _ in range(6)], fresh(20)
+    # Pages with the same menu in the same order, and a few songs that repeat a line of their own.
+    pages = ["\n".join([*menu, fresh(60)]) for _ in range(30)]
+    songs = ["\n".join(line for _ in range(4) for line in (fresh(40), refrain)) for _ in range(5)]
+    rows = [(i, text, "host") for i, text in enumerate(pages + songs)]
+    found = quality_rules(spark.createDataFrame(rows, "doc_id int, text string, source string").coalesce(1)).orderBy("doc_id").collect()
+    assert [row.n_lost_words for row in found] == [0] + [120] * 29 + [0] * 5
+    assert [row.kept for row in found] == [True] + [False] * 29 + [True] * 5
+
+
 # ---------------------------------------------------------------- near copies
 
 def brute_fingerprint(text: str) -> int:

@@ -12,10 +12,8 @@ WINDOW = 3
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A line is boilerplate in more than this many different documents of one host ...
+# A line is boilerplate in more than this many different documents of one host.
 MAX_LINE_DOCUMENTS = 10
-# ... if at least this part of its uses stand in surroundings of their own.
-MIN_LINE_SPREAD = 0.5
 # A document that loses a larger part of its words with such lines is rejected.
 MAX_LOST_SHARE = 0.5
 
@@ -43,32 +41,28 @@ def repeated_window_words(words: Column) -> Column:
     return let(words, lambda w: F.when(F.size(w) < WINDOW, 0).otherwise(let(windows(w), covered)))
 
 
-def _line_uses(text: Column) -> Column:
-    """Each line with a word: hash of its normalised form, its words, and a hash of the lines around it."""
+def _lines(text: Column) -> Column:
+    """Each line with a word: the hash of its normalised form and its words."""
     folded = F.transform(
         F.split(F.lower(text), "\n", -1),
         lambda line: F.trim(F.regexp_replace(line, WHITE_SPACE, " ")))
-    lines = F.transform(
+    return F.transform(
         F.filter(folded, lambda line: line != ""),
         lambda line: F.struct(F.xxhash64(line).alias("line"),
                               (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words")))
-    return let(lines, lambda s: F.transform(s, lambda x, i: F.struct(
-        x["line"].alias("line"), x["words"].alias("words"),
-        F.xxhash64(F.get(s, i - 1)["line"], F.get(s, i + 1)["line"]).alias("around"))))
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                  max_line_documents: int = MAX_LINE_DOCUMENTS, min_line_spread: float = MIN_LINE_SPREAD,
+                  max_line_documents: int = MAX_LINE_DOCUMENTS,
                   max_lost_share: float = MAX_LOST_SHARE) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether it is worth keeping.
 
     A document fails the base rules with under 50 words or when over half of them lie in
     repeated three-word windows. Beyond that, normalised lines are hashed and counted per
-    host over different documents. Copies of one text are no sign of boilerplate, so a
-    line's uses count as different documents only where the lines around it differ, and
-    the line must be found mostly in surroundings of its own each time. Lines above the
-    limit are removed from every document but the first that has them, and a document
-    that loses over half its words is rejected.
+    host over different documents. Copies of one text are no sign of boilerplate, so
+    documents whose normalised lines are all the same count as one. Lines above the limit
+    are removed from every document but the first that has them, and a document that loses
+    over half its words is rejected.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept, n_lost_words``, one row per input row. A null text has no words and
@@ -88,16 +82,14 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             repeated_window_words(w).cast("long").alias("n_repeat_words"))).alias("of_words"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         let(lines, lambda s: F.size(s) - F.size(F.array_distinct(s))).cast("long").alias("n_dup_lines"),
-        _line_uses(text).alias("lines"),
+        _lines(text).alias("lines"),
     ), "document-lines")
 
-    uses = per_doc.select("row", "host", F.inline("lines"))
+    uses = per_doc.select("row", "host", F.xxhash64("lines").alias("content"), F.inline("lines"))
     common = written(
-        uses.groupBy("host", "line", "around").agg(F.count("*").alias("n"), F.min("row").alias("first"))
-        .groupBy("host", "line").agg(F.count("*").alias("documents"), F.sum("n").alias("uses"),
-                                     F.max("n").alias("most_alike"), F.min("first").alias("first"))
-        .where((F.col("documents") > max_line_documents)
-               & (F.col("uses") - F.col("most_alike") >= min_line_spread * F.col("uses")))
+        uses.groupBy("host", "line", "content").agg(F.min("row").alias("first"))
+        .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
+        .where(F.col("documents") > max_line_documents)
         .select("host", "line", "first"), "common-lines")
     lost = (uses.join(common, ["host", "line"]).where("row <> first")
             .groupBy("row").agg(F.sum("words").alias("n_lost_words")))
