@@ -214,6 +214,15 @@ def test_personal_data_spans_scores_and_masks(spark, empty):
     assert personal_data(empty).isEmpty()
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Public example numbers with invented text around them.
+    numbers = ["AT61 1904 3002 3457 3201", "BE68539007547034", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
+    texts = [f"IBAN {number} BIC OPSKATWW" for number in numbers] + [" ".join(numbers), "AT61 1904 3002 3457 3202 BIC"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = [[r.text[s.start:s.end] for s in r.spans if s.kind == "iban"] for r in personal_data(rows).orderBy("doc_id").collect()]
+    assert found == [*([number] for number in numbers), numbers, []]
+
+
 # ---------------------------------------------------------------- tokens
 
 def test_stretches_encode_as_whole_texts(texts):
