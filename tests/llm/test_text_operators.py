@@ -223,6 +223,16 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert found == [*([number] for number in numbers), numbers, []]
 
 
+def test_national_ids_count_by_words_on_both_sides(spark):
+    # Invented numbers.
+    numbers = [f"{i}-45-6789" for i in range(123, 143)]
+    texts = ["SSNs: " + ", ".join(numbers), "\n".join(numbers) + " (SSN)", "123-45-6789 (SSN)", "ssn 123-45-6789 or 124-45-6789",
+             "ssn" + " far" * 12 + " 123-45-6789" + " far" * 12 + " ssn", "part 123-45-6789, part 124-45-6789"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = [[r.text[s.start:s.end] for s in r.spans] for r in personal_data(rows).orderBy("doc_id").collect()]
+    assert found == [numbers, numbers, numbers[:1], numbers[:2], [], []]
+
+
 # ---------------------------------------------------------------- tokens
 
 def test_stretches_encode_as_whole_texts(texts):

@@ -56,27 +56,51 @@ CONTEXT_BONUS = 0.3
 # Kinds without a checksum that need their context to count at all.
 MIN_SCORE = 0.5
 
-_FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
+_FOUND = "array<struct<start:int,end:int,value:string,near:string>>"
+
+
+def _contexts(matches: Column, before: bool) -> Column:
+    """The characters before each match, or after it if the matches come last first.
+
+    Each match has its ``value`` and the ``gap`` to the one met before. Matches with no letter
+    between them are a list, whose members share what stands before or after all of it.
+    """
+    def joined(far: Column, near: Column) -> Column:
+        return F.right(F.concat(far, near), F.lit(CONTEXT_LENGTH)) if before else F.left(F.concat(near, far), F.lit(CONTEXT_LENGTH))
+
+    def step(a: Column, x: Column) -> Column:
+        listed = (F.size(a["found"]) > 0) & (F.length(x["gap"]) <= CONTEXT_LENGTH) & ~x["gap"].rlike(r"\p{L}")
+        own = F.when(listed, F.get(a["found"], F.size(a["found"]) - 1)).otherwise(joined(a["read"], x["gap"]))
+        return F.struct(joined(joined(a["read"], x["gap"]), x["value"]).alias("read"), F.concat(a["found"], F.array(own)).alias("found"))
+
+    start = F.struct(F.lit("").alias("read"), F.array().cast("array<string>").alias("found"))
+    return F.aggregate(matches, start, step, lambda a: a["found"])
 
 
 def _matches(text: Column, kind: str) -> Column:
-    """All matches of a kind with their places in code points and the characters before them."""
+    """All matches of a kind with their places in code points and the characters near them."""
     pattern = F.lit(PATTERNS[kind])
     values = F.regexp_extract_all(text, pattern, F.lit(0))
 
-    def placed(v: Column) -> Column:
-        pairs = F.zip_with(v, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(v)),
-                           lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
+    def pairs(v: Column, gaps: Column) -> Column:
+        return F.zip_with(v, gaps, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
 
+    def with_gaps(v: Column, gaps: Column) -> Column:
         def step(a: Column, x: Column) -> Column:
             start = a["at"] + F.length(x["gap"])
             end = start + F.length(x["value"])
             return F.struct(end.alias("at"), F.concat(a["found"], F.array(F.struct(
-                start.alias("start"), end.alias("end"), x["value"].alias("value"),
-                F.right(x["gap"], F.lit(CONTEXT_LENGTH)).alias("before")))).alias("found"))
+                start.alias("start"), end.alias("end"), x["value"].alias("value"), F.lit("").alias("near")))).alias("found"))
 
+        forward = pairs(v, F.slice(gaps, F.lit(1), F.size(v)))
+        backward = F.reverse(pairs(v, F.slice(gaps, F.lit(2), F.size(v))))
+        near = F.zip_with(_contexts(forward, True), F.reverse(_contexts(backward, False)), lambda a, b: F.concat_ws("\n", a, b))
         start = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
-        return F.when(F.size(v) == 0, F.array().cast(_FOUND)).otherwise(F.aggregate(pairs, start, step, lambda a: a["found"]))
+        return F.zip_with(F.aggregate(forward, start, step, lambda a: a["found"]), near, lambda x, n: x.withField("near", n))
+
+    def placed(v: Column) -> Column:
+        return F.when(F.size(v) == 0, F.array().cast(_FOUND)).otherwise(
+            let(F.split(text, pattern, -1), lambda gaps: with_gaps(v, gaps)))
 
     found = let(values, placed)
     if kind in HINTS:
@@ -115,7 +139,7 @@ def _valid(kind: str, value: Column) -> Column:
 def _spans(text: Column, kind: str) -> Column:
     """Confirmed spans of a kind with their scores."""
     def scored(x: Column) -> Column:
-        near = F.lower(x["before"]).rlike(rf"\b(?:{CONTEXT_WORDS[kind]})")
+        near = F.lower(x["near"]).rlike(rf"\b(?:{CONTEXT_WORDS[kind]})")
         score = F.lit(BASE_SCORES[kind]) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
         return F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"),
                         F.least(score, F.lit(1.0)).alias("score"))
@@ -135,7 +159,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Kinds are email, ip, card (Luhn), phone, iban (mod-97) and national_id. Spans of one
     kind never overlap; spans of different kinds may. ``start`` and ``end`` count code
     points, end exclusive. The score rises when a word that names the kind stands in the
-    40 characters before the span; a national id counts only with such a word.
+    40 characters before or after the span, or before or after the list it stands in; a
+    national id counts only with such a word.
 
     Returns ``doc_id, text, spans`` with ``spans`` an array of ``kind, start, end, score``
     by kind and start; empty for a null or empty text. Repeated rows each get their own
