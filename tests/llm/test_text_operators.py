@@ -30,7 +30,7 @@ from urbanflux.llm.quality_rules import quality_rules
 from urbanflux.llm.records import read_record, read_records, write_records
 from urbanflux.llm.simhash import near_duplicates
 from urbanflux.llm.tokens import SPLIT_PATTERN, file_encoder
-from urbanflux.llm.toxicity import fit_toxicity, score_toxicity
+from urbanflux.llm.toxicity import fit_toxicity, learn_toxicity, score_toxicity
 
 # Columns besides doc_id and text clash with names the operators use themselves.
 SCHEMA = "doc_id bigint, text string, source string, score double, row string, fp string, kept string, length string, lang string"
@@ -364,3 +364,15 @@ def test_toxicity_sees_disguised_insults(spark, empty):
     found = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(tests, "doc_id int, text string"), model).collect()}
     assert all(found[i] > 0.5 for i in (1, 2, 3, 4)) and all(found[i] < 0.5 for i in (0, 5, 6))
     assert score_toxicity(empty, model).isEmpty()
+
+
+def test_toxicity_scores_hold_when_few_of_many_labels_are_drawn(spark):
+    # An invented insult in every toxic text and in one of eight clean ones: eight in nine texts with it are toxic.
+    draw = random.Random(10)
+    words = ["".join(draw.choices(["ta", "re", "mi", "lo", "ne", "su", "ka", "be"], k=draw.randint(1, 4))) for _ in range(400)]
+    text = lambda *more: " ".join([*draw.choices(words, k=12), *more])
+    rows = [(i, text("zifpok") if i % 2 or i % 16 == 0 else text(), i % 2) for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = learn_toxicity(table, table, F.lit(True), max_documents=200)
+    with_insult, without = model.scores([text("zifpok"), text()])
+    assert without < 0.5 and 0.75 < with_insult < 0.97

@@ -173,7 +173,7 @@ def _pieces(word: bytes) -> set[bytes]:
     return {word[i:i + 5] for i in range(max(1, len(word) - 4))}
 
 
-def fit_toxicity(texts: list[str], toxic: np.ndarray, clean_uses: float = 1.0, n_landmarks: int = N_LANDMARKS,
+def fit_toxicity(texts: list[str], toxic: np.ndarray, uses: tuple[float, float] = (1.0, 1.0), n_landmarks: int = N_LANDMARKS,
                  rounds: int = ROUNDS, seed: int = 0) -> ToxicityModel:
     """Learn which words make a text toxic from labels of whole texts.
 
@@ -182,8 +182,10 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, clean_uses: float = 1.0, n
     more frequent there than in clean texts, from clean texts some at random and, round by
     round, those that the machine so far takes for the worst. Copies of a text, known by their
     longest word, teach once. Every fourth text is left out of all this and sets the scale of
-    the score; there each clean text counts ``clean_uses`` times, as it stands for others.
+    the score; there each clean and each toxic text counts as often as ``uses`` says, in this
+    order, as it stands for others.
     """
+    stands_for = np.where(toxic, uses[1], uses[0])
     draw = np.random.default_rng(seed)
     own: list[list[bytes]] = []
     side: list[bool] = []
@@ -197,16 +199,16 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, clean_uses: float = 1.0, n
             side.append(bool(label))
     up, down = [[words for words, label in zip(own, side) if label == wanted] for wanted in (True, False)]
     if not up or not down:
-        share = (np.sum(toxic) + 1) / (len(texts) + 2)
+        share = (stands_for[toxic].sum() + 1) / (stands_for.sum() + 2)
         return ToxicityModel(np.zeros(_CLASSES ** ORDER, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
 
     in_toxic, in_clean = (Counter(p for words in rows for p in set().union(*map(_pieces, words))) for rows in (up, down))
     excess = {p: (n + 2) / (in_clean[p] * len(up) / len(down) + 2) for p, n in in_toxic.items()}
     ranked = [sorted(((max(map(excess.__getitem__, _pieces(w))), w) for w in words), reverse=True)[:_WORST_WORDS] for words in up]
     clean = sorted(set().union(*down))
-    uses = (Counter(w for words in ranked for value, w in words if value >= max(_LEAST_EXCESS, words[0][0] / 3))
-            or Counter(words[0][1] for words in ranked))
-    bad, often = map(list, zip(*sorted(uses.items())))
+    worst = (Counter(w for words in ranked for value, w in words if value >= max(_LEAST_EXCESS, words[0][0] / 3))
+             or Counter(words[0][1] for words in ranked))
+    bad, often = map(list, zip(*sorted(worst.items())))
     often = np.array(often, dtype=float)
     good = {clean[i] for i in draw.choice(len(clean), min(len(clean), 4000), replace=False)}
     good |= {max(words, key=lambda w: max(excess.get(p, 0.0) for p in _pieces(w))) for words in down}
@@ -233,7 +235,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, clean_uses: float = 1.0, n
     model = ToxicityModel(table, offset, 1.0, 0.0)
     rows = np.flatnonzero(left_out) if len(set(toxic[left_out].tolist())) == 2 else np.arange(len(texts))
     model.slope, model.intercept = logistic_scale(model.text_values([texts[i] for i in rows]), np.where(toxic[rows], 1.0, -1.0),
-                                                  np.where(toxic[rows], 1.0, clean_uses))
+                                                  stands_for[rows])
     model._kept.clear()
     return model
 
@@ -249,10 +251,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, id_col
     labelled = (labels.select(F.col(id_col).alias("doc_id"), (F.col(label_col) == 1).alias("toxic"))
                 .where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).where(may_learn).distinct())
     drawn = labelled.withColumn("rank", F.row_number().over(draw)).where(F.col("rank") <= max_documents).drop("rank")
-    n_clean = labelled.where("not toxic").count()
+    labelled_rows = dict(labelled.groupBy("toxic").count().collect())
     sample = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(F.broadcast(drawn), "doc_id")
               .select("doc_id", "toxic", F.coalesce("text", F.lit("")).alias("text")).toPandas().sort_values("doc_id"))
-    return fit_toxicity(sample["text"].tolist(), sample["toxic"].to_numpy(dtype=bool), max(1.0, n_clean / max_documents))
+    uses = tuple(max(1.0, labelled_rows.get(toxic, 0) / max_documents) for toxic in (False, True))
+    return fit_toxicity(sample["text"].tolist(), sample["toxic"].to_numpy(dtype=bool), uses)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
