@@ -376,3 +376,17 @@ def test_toxicity_scores_hold_when_few_of_many_labels_are_drawn(spark):
     model = learn_toxicity(table, table, F.lit(True), max_documents=200)
     with_insult, without = model.scores([text("zifpok"), text()])
     assert without < 0.5 and 0.75 < with_insult < 0.97
+
+
+@pytest.mark.parametrize("first", "аαب天")
+def test_toxicity_tells_words_of_other_scripts_apart(first):
+    # An invented insult and a harmless word a few letters further on in the alphabet, among random words.
+    draw = random.Random(11)
+    letters = [chr(ord(first) + i) for i in range(17)]
+    words = ["".join(draw.choices(letters, k=draw.randint(5, 8))) for _ in range(300)]
+    places = draw.sample(range(13), 7)
+    insult, harmless = ["".join(letters[i + step] for i in places) for step in (0, 4)]
+    text = lambda *more: " ".join([*draw.choices(words, k=20), *more])
+    toxic = np.array([i % 3 == 0 for i in range(400)])
+    model = fit_toxicity([text(insult if bad else harmless) for bad in toxic], toxic)
+    assert min(model.scores([text(insult), text(".".join(insult))])) > 0.5 > max(model.scores([text(), text(harmless)]))

@@ -30,8 +30,11 @@ N_LANDMARKS = 400
 MAX_TRAINING_DOCUMENTS = 2_000
 ROUNDS = 6
 
-# Letters fall into 32 classes: a to z, four for all others, and the start of a word.
-_CLASSES, _START = 32, b"\x1f"
+# Letters fall into classes: 1 to 26 for a to z, 31 for the start of a word, and 32 to 255 for all others,
+# so that the letters of an alphabet each have their own.
+_START, _OTHERS, _CLASSES = b"\x1f", 32, 256
+# Each subsequence has a number below this: its own if it is of a to z, else a hash.
+_NUMBERS = _OTHERS ** ORDER
 # A longer word is read in windows of this many letters, so that endings don't outweigh its stem.
 _WINDOW, _STEP = 9, 4
 _MAX_KEPT = 250_000
@@ -47,7 +50,7 @@ class _Classes(dict):
 
     def __missing__(self, char: str) -> int:
         low = char.lower()[:1]
-        known = ord(low) - 96 if "a" <= low <= "z" else 27 + ord(low) % 4 if low.isalpha() else 0
+        known = ord(low) - 96 if "a" <= low <= "z" else _OTHERS + ord(low) % (_CLASSES - _OTHERS) if low.isalpha() else 0
         self[char] = known
         return known
 
@@ -70,11 +73,24 @@ def _letters(word: str) -> list[bytes]:
     return [codes[i:i + _WINDOW] for i in range(0, len(codes) - _STEP, _STEP)]
 
 
+def _number_parts() -> np.ndarray:
+    """What each class adds, by exclusive or, to a subsequence's number at each of its places."""
+    parts = np.random.default_rng(0).integers(0, _NUMBERS, (ORDER, _CLASSES), dtype=np.int32)
+    for place in range(ORDER):
+        parts[place, :_OTHERS] = np.arange(_OTHERS) * _OTHERS ** (ORDER - 1 - place)
+    return parts
+
+
+_PARTS = _number_parts()
+
+
 def _subsequences(rows: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
     """For words of one length, the number of each subsequence with its weight."""
-    firsts = {pair: rows[:, pair[0]] * _CLASSES + rows[:, pair[1]] for pair in combinations(range(rows.shape[1]), 2)}
+    parts = [part[rows.T] for part in _PARTS]
+    pairs = list(combinations(range(rows.shape[1]), 2))
+    firsts, lasts = [{(i, j): a[i] ^ b[j] for i, j in pairs} for a, b in (parts[:2], parts[2:])]
     for i, j, k, m in combinations(range(rows.shape[1]), ORDER):
-        yield firsts[i, j] * _CLASSES ** 2 + firsts[k, m], DECAY ** (m - i + 1)
+        yield firsts[i, j] ^ lasts[k, m], DECAY ** (m - i + 1)
 
 
 def _norms(rows: np.ndarray) -> np.ndarray:
@@ -105,7 +121,7 @@ def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def kernels(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     """Normalised kernels between each word and each landmark."""
-    number = np.zeros(_CLASSES ** ORDER, dtype=np.int32)  # 0 for subsequences of no landmark
+    number = np.zeros(_NUMBERS, dtype=np.int32)  # 0 for subsequences of no landmark
     for _, rows in _by_length(landmarks):
         for keys, _ in _subsequences(rows):
             number[keys] = 1
@@ -200,7 +216,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, uses: tuple[float, float]
     up, down = [[words for words, label in zip(own, side) if label == wanted] for wanted in (True, False)]
     if not up or not down:
         share = (stands_for[toxic].sum() + 1) / (stands_for.sum() + 2)
-        return ToxicityModel(np.zeros(_CLASSES ** ORDER, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
+        return ToxicityModel(np.zeros(_NUMBERS, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
 
     in_toxic, in_clean = (Counter(p for words in rows for p in set().union(*map(_pieces, words))) for rows in (up, down))
     excess = {p: (n + 2) / (in_clean[p] * len(up) / len(down) + 2) for p, n in in_toxic.items()}
@@ -223,7 +239,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, uses: tuple[float, float]
         rows = kernels(bad + rest, landmarks) @ whiten
         weights, offset = linear_svm(rows, np.r_[np.ones(len(bad)), -np.ones(len(rest))],
                                      np.r_[often, np.ones(len(rest))], cost=5.0)
-        table, share = np.zeros(_CLASSES ** ORDER), whiten @ weights
+        table, share = np.zeros(_NUMBERS), whiten @ weights
         for at, letters in _by_length(landmarks):
             norms = _norms(letters)
             for keys, weight in _subsequences(letters):
