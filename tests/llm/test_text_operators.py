@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -29,8 +30,9 @@ from urbanflux.llm.pii import personal_data, redacted
 from urbanflux.llm.quality_rules import quality_rules
 from urbanflux.llm.records import read_record, read_records, write_records
 from urbanflux.llm.simhash import near_duplicates
-from urbanflux.llm.tokens import SPLIT_PATTERN, file_encoder
+from urbanflux.llm.tokens import SPLIT_PATTERN
 from urbanflux.llm.toxicity import fit_toxicity, learn_toxicity, score_toxicity
+from urbanflux.llm.word_tokens import TextEncoder
 
 # Columns besides doc_id and text clash with names the operators use themselves.
 SCHEMA = "doc_id bigint, text string, source string, score double, row string, fp string, kept string, length string, lang string"
@@ -235,10 +237,14 @@ def test_national_ids_count_by_words_on_both_sides(spark):
 
 # ---------------------------------------------------------------- tokens
 
-def test_stretches_encode_as_whole_texts(texts):
-    encode = file_encoder(tokenizer_path("byte_bpe_50k.json"))
-    for i, ids in token_ids(texts).items():
-        assert np.frombuffer(encode([texts[i]])[0], "<u4").tolist() == ids
+def test_words_encode_as_whole_texts(texts):
+    draw = random.Random(11)
+    parts = ["a", "Bc", "é", "'s", "'", " ", "  ", "\n", "\x1c", "\x85", "\u2003", "1", "½", "_", ".", "日", "\0", " b", "<|endoftext|>"]
+    mixed = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3000)]
+    encode = TextEncoder(Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")), max_kept=50)
+    for own in (list(texts.values()), mixed[:1000], mixed[1000:]):
+        found = encode(pa.array(own))
+        assert [found[i].tolist() for i in range(len(found))] == list(token_ids(dict(enumerate(own))).values())
 
 
 def test_byte_bpe_equals_the_library_and_decodes(docs, texts, empty):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanflux.llm.common import written
-from urbanflux.llm.tokens import file_encoder, in_slices
+from urbanflux.llm.word_tokens import file_encoder, text_slices
 
 SEQUENCE_LENGTH = 2048
 # Pieces packed together in one task; its memory is bounded by this.
@@ -25,17 +25,16 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = SEQU
     All pieces but the first fill a sequence. Returns ``doc_id, piece, start, length, ids_crc32``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = file_encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encode = file_encoder(tokenizer_path)
         for batch in batches:
             at = 0
-            for texts in in_slices(batch.column(1)):
+            for texts in text_slices(batch.column(1)):
                 rows, found = [], []
-                for row, raw in enumerate(encode(texts), at):
-                    raw += end
-                    n = len(raw) // 4
+                for row, ids in enumerate(encode(texts).ended_by(end_id), at):
+                    n = len(ids)
                     cuts = [0, *range(n % length or length, n + 1, length)] if n > length else [0, n]
                     rows += [row] * (len(cuts) - 1)
-                    found += [(k, a, b - a, zlib.crc32(raw[4 * a:4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                    found += [(k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 numbers = np.array(found, dtype=np.int64).T
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), pa.array(numbers[0].astype(np.int32)), *map(pa.array, numbers[1:])],

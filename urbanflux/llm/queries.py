@@ -12,6 +12,7 @@ from urbanflux.llm.common import scratch_path, share_code
 from urbanflux.llm.exact_dedup import exact_duplicates
 from urbanflux.llm.language_id import learn_languages, predict_language
 from urbanflux.llm.licenses import license_statements
+from urbanflux.llm.ordered_packing import packed_in_order
 from urbanflux.llm.packing import packed_documents
 from urbanflux.llm.pii import personal_data, span_count, span_text
 from urbanflux.llm.quality_rules import quality_rules
@@ -62,6 +63,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packed_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), end_id=0, length=2048)
 
 
+def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in sequences of 2,048 tokens that keep the documents' order."""
+    return packed_in_order(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), end_id=1, length=2048)
+
+
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids written to binary record files in order of identifier, as read back from them."""
     shards = write_records(documents(spark, folder), scratch_path(spark, "records"),

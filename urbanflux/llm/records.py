@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanflux.llm.common import written
-from urbanflux.llm.tokens import file_encoder, in_slices
+from urbanflux.llm.word_tokens import file_encoder, text_slices
 
 _LENGTH, _CHECK, _HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<B?q")
 _MASK_DELTA = 0xA282EAD8
@@ -81,7 +81,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     written each. Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = file_encoder(tokenizer_path), np.array([end_id], "<u4")
+        encode = file_encoder(tokenizer_path)
         task = TaskContext.get()
         name = f"{folder}/shard-{task.partitionId():06d}-{task.taskAttemptId()}.records"
         store, path = fs.FileSystem.from_uri(name)
@@ -90,9 +90,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         with store.open_output_stream(path) as out:
             for batch in batches:
                 doc_ids = iter(batch.column(0).to_pylist())
-                for texts in in_slices(batch.column(1)):
-                    for raw in encode(texts):
-                        ids = np.concatenate([np.frombuffer(raw, "<u4"), end])
+                for texts in text_slices(batch.column(1)):
+                    for ids in encode(texts).ended_by(end_id):
                         own = frame(next(doc_ids), ids)
                         out.write(own)
                         offsets.append(offsets[-1] + len(own))

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, encoded stretch by stretch and remembered.
+"""Texts cut into stretches whose token ids are remembered.
 
 The split pattern of byte-level BPE starts a new piece at every space between two characters
 that aren't white space, and pieces are encoded on their own. So a text may be cut there, and
@@ -8,22 +8,16 @@ a stretch met before need not be encoded again.
 from __future__ import annotations
 
 import re
-import struct
 from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import regex
-from tokenizers import Tokenizer
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # White space that goes on after a space: only here may a cut before a space be wrong.
 _RUN = re.compile(r"\s (?:\s|\Z)")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-# Shows whether a tokenizer works as this module takes it to.
-_SAMPLE = "It's 2 o'clock,  \n\tDr. Zoë's  ÉTÉ: 日本語 <|endoftext|> naïve-test_1234!?  "
-
 # Longer stretches are seldom met again.
 _LONGEST_KEPT = 64
 
@@ -70,46 +64,3 @@ def in_slices(texts: pa.Array, size: int = 1_000_000) -> Iterator[list[str]]:
             own, length = [], 0
     if own:
         yield own
-
-
-def byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in such a vocabulary: printable ones stand for
-    themselves, the others for the code points from 256 on, in order."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
-def _stretch_ids(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
-    """Encode stretches by the tokenizer's model alone, each different piece once.
-
-    For short strings the library spends most of its time around the model, on offsets and the like.
-    """
-    pattern, letters, model = regex.compile(SPLIT_PATTERN), byte_letters(), tokenizer.model
-
-    def ids(piece: str) -> bytes:
-        found = [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(letters))]
-        return struct.pack(f"<{len(found)}I", *found)
-
-    def encode(new: list[str]) -> list[bytes]:
-        cut = [pattern.findall(s) for s in new]
-        known = {piece: ids(piece) for piece in {piece for own in cut for piece in own}}
-        return [b"".join(map(known.__getitem__, own)) for own in cut]
-
-    return encode
-
-
-_encoders: dict[str, StretchEncoder] = {}
-
-
-def file_encoder(path: str) -> StretchEncoder:
-    """The encoder of a byte-level BPE tokenizer file; one is kept in each Python process."""
-    if path not in _encoders:
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        encoder = StretchEncoder(_stretch_ids(tokenizer))
-        expected = tokenizer.encode(_SAMPLE, add_special_tokens=False).ids
-        if encoder([_SAMPLE]) != [struct.pack(f"<{len(expected)}I", *expected)]:
-            raise ValueError(f"{path} isn't a byte-level BPE tokenizer with the usual split pattern")
-        _encoders[path] = encoder
-    return _encoders[path]
