@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from urbanflux.operators import weather as W
 from urbanflux.plans import air, bikes, weather
+from urbanflux.sources.tables import load
+from urbanflux.sources.weather import weather_csv_scan
 
 
 def _plan(df) -> str:
@@ -12,13 +17,22 @@ def _plan(df) -> str:
 
 
 def test_weather_cleaning_shuffles_typed_columns_only(spark, data_root):
-    plan = _plan(weather.weather_clean(spark, str(data_root / "sf0.001")))
+    few = load(spark, str(data_root / "sf0.001"), "weather_lines").where("file_path like '%2026%'").limit(50)
+    lines = spark.createDataFrame(few.collect(), few.schema)  # read by as many tasks as there are cores
+    plan = _plan(W.weather_clean(weather_csv_scan(lines)))
     exchanges = re.findall(r" Exchange hashpartitioning\(([^)]*)\)", plan)
     # Header lines by file (aggregation) and parsed observations by their key.
     assert len(exchanges) == 2 and any("timestamp" in e for e in exchanges)
     assert "WindowGroupLimit" in plan
 
 
+def test_lines_read_by_one_task_are_split_by_several(spark, data_root):
+    lines = load(spark, str(data_root / "sf0.001"), "weather_lines")
+    assert lines.rdd.getNumPartitions() == 1
+    tasks = weather_csv_scan(lines).groupBy(F.spark_partition_id()).count().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
 def test_many_weather_files_are_joined_by_shuffle(spark, data_root, monkeypatch):
     from urbanflux.sources import weather as source
 
@@ -40,7 +54,6 @@ def test_unused_columns_are_not_read(spark, data_root):
 def test_city_filter_prunes_partitions(spark, data_root, tmp_path):
     from urbanflux.plans import jobs as J
     from urbanflux.plans.layers import Lake
-    from urbanflux.sources.tables import load
 
     lake = Lake(str(tmp_path / "lake"))
     J.air_bronze_to_silver(spark, load(spark, str(data_root / "sf0.001"), "air_snapshots"), lake)

@@ -27,7 +27,8 @@ FULL_ABOVE_MILLI = round(C.BIKE_FULL_ABOVE * 1000)
 def bike_clean_with_source(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned station rows that still carry ``snapshot_id`` and ``pos``.
 
-    ``extra`` may ask for ``bikes_known``: whether the landed record had a bike count.
+    ``extra`` may ask for ``bikes_known`` and ``counts_known``: whether the landed record had a
+    bike count, and whether it had both counts.
 
     In order: rows missing a coordinate are dropped (0 is a coordinate);
     rows missing both counts are dropped; a missing count becomes 0;
@@ -43,6 +44,7 @@ def bike_clean_with_source(records: DataFrame, extra: tuple[str, ...] = ()) -> D
                 parse_bike_time(F.col("timestamp")).alias("timestamp"),
                 "station_name", "latitude", "longitude",
                 F.col("bikes_available").isNotNull().alias("bikes_known"),
+                (F.col("bikes_available").isNotNull() & F.col("free_slots").isNotNull()).alias("counts_known"),
                 F.coalesce("bikes_available", F.lit(0)).alias("bikes_available"),
                 F.coalesce("free_slots", F.lit(0)).alias("free_slots"),
                 "reseau", "ville")

@@ -7,7 +7,7 @@ shuffle of a few rows per city-day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanflux import config as C
@@ -142,3 +142,24 @@ def pollution_episode_periods(merged: DataFrame) -> DataFrame:
         *[F.avg(c).alias(f"usual_{name}") for name, c in measures.items()])
     return periods.join(usual, "city", "left").select(
         "city", "start_date", "end_date", "n_days", "peak_aqi", *measures.values(), *[f"usual_{name}" for name in measures])
+
+
+def interaction_periods(merged: DataFrame, days: int = 30, min_days: int = 10) -> DataFrame:
+    """How bike use, fine particles and weather moved together in each city over the last ``days`` dates.
+
+    For every city and date, three correlations over the dates that end there, and the mean of
+    their absolute values. One needs ``min_days`` dates with both measures, neither of them constant.
+    """
+    window = Window.partitionBy("city").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+
+    def moved(a: str, b: str) -> Column:
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+        both_vary = (F.min(x).over(window) < F.max(x).over(window)) & (F.min(y).over(window) < F.max(y).over(window))
+        r = F.covar_pop(x, y).over(window) / (F.stddev_pop(x).over(window) * F.stddev_pop(y).over(window))
+        return F.when((F.count(x).over(window) >= min_days) & both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+    names = {"wind_pm25": ("avg_wind_speed", "avg_pm25"), "temperature_usage": ("avg_temperature", "avg_usage_pressure"),
+             "pm25_usage": ("avg_pm25", "avg_usage_pressure")}
+    found = merged.select("city", "date", *[moved(*pair).alias(name) for name, pair in names.items()])
+    return found.withColumn("strength", sum(F.abs(F.col(name)) for name in names) / 3)

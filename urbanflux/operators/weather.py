@@ -344,3 +344,18 @@ def city_weather_coverage(by_city: DataFrame) -> DataFrame:
         F.count_distinct("station_id").alias("n_stations"),
         F.count(F.lit(1)).alias("n_readings"),
         F.count("temperature").alias("n_temperature"))
+
+
+def temperature_normals(clean: DataFrame) -> DataFrame:
+    """The 10th, 50th and 90th percentile of each station's temperatures per day of the year, over all years.
+
+    Percentiles come from sketches that tasks build and merge: each is a temperature that
+    occurred, off by at most a thousandth of the readings in rank. 29 February is a day of its own.
+    """
+    shares = F.percentile_approx("temperature", [0.1, 0.5, 0.9], 1000)
+    return (clean.where(F.col("temperature").isNotNull())
+            .groupBy("station_id", F.month("timestamp").alias("month"), F.dayofmonth("timestamp").alias("day"))
+            .agg(F.count("*").alias("n_readings"), F.size(F.collect_set(F.year("timestamp"))).cast("bigint").alias("n_years"),
+                 shares.alias("p"))
+            .select("station_id", "month", "day", "n_readings", "n_years",
+                    *[F.col("p")[k].alias(name) for k, name in enumerate(("p10", "p50", "p90"))]))

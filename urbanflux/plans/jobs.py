@@ -40,18 +40,20 @@ def ingest_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     Failed: zero bytes, a header that is not decodable text, or a data line
     with more fields than the header. Empty: no STATION or DATE column, or
-    no row survives cleaning. The per-line split is shared with the cleaner
-    (Spark reuses the same shuffle for both branches).
+    no row survives cleaning. Lines are split once, for the width and for what survives: a
+    station and time count once in a file, as the cleaner keeps one row of each.
     """
     headers = SW.file_headers(lines).select("file_path", "header_width", "header_unreadable",
                                             ((F.col("pos_station") >= 0) & (F.col("pos_date") >= 0)).alias("has_required"))
-    widest = SW.lines_with_header(lines).groupBy("file_path").agg(F.max("n_fields").alias("max_fields"))
-    cleaned = (W.weather_clean_with_source(SW.weather_csv_scan(lines))
-               .groupBy("file_path").agg(F.count(F.lit(1)).alias("n_clean")))
+    fields = SW.lines_with_header(lines).select("file_path", "n_fields", SW.field("station").alias("station"),
+                                                W.parse_weather_time(SW.field("date")).alias("timestamp"))
+    usable = (F.col("station") != "") & F.col("timestamp").isNotNull()
+    found = (fields.groupBy("file_path", F.when(usable, F.struct("station", "timestamp")).alias("observation"))
+             .agg(F.max("n_fields").alias("n_fields")).groupBy("file_path")
+             .agg(F.max("n_fields").alias("max_fields"), F.count("observation").alias("n_clean")))
     joined = (files.select("file_path", "n_bytes")
               .join(headers, "file_path", "left")
-              .join(widest, "file_path", "left")
-              .join(cleaned, "file_path", "left"))
+              .join(found, "file_path", "left"))
     failed = ((F.col("n_bytes") == 0) | F.coalesce(F.col("header_unreadable"), F.lit(False))
               | F.coalesce(F.col("max_fields") > F.col("header_width"), F.lit(False)))
     empty = ~F.coalesce(F.col("has_required"), F.lit(False)) | F.coalesce(F.col("n_clean"), F.lit(0)).__eq__(0)
@@ -126,13 +128,14 @@ def air_silver_rows(documents: DataFrame) -> DataFrame:
     return first.select(*SILVER_AIR.fieldNames())
 
 
-def write_air_silver(documents: DataFrame, lake: Lake) -> None:
-    """Clean air documents and write them partitioned by city, date and source document."""
-    write_partitions(air_silver_rows(documents), lake.silver_air, ["city", "date", "file_path"], ["sensor_id"], whole_layer=True)
+def write_air_silver(documents: DataFrame, lake: Lake, by_document: bool = False) -> None:
+    """Clean air documents and write them partitioned by city and date, and by source document if asked for."""
+    folders = ["city", "date"] + ["file_path"] * by_document
+    write_partitions(air_silver_rows(documents), lake.silver_air, folders, ["sensor_id"], whole_layer=True)
 
 
 def air_bronze_to_silver(spark: SparkSession, documents: DataFrame, lake: Lake) -> DataFrame:
-    """Clean air documents into Silver, partitioned by city, date and source document.
+    """Clean air documents into Silver, partitioned by city and date.
 
     Returns one row per (city, date) with its reading and sensor counts.
     """

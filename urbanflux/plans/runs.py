@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from urbanflux.operators import air as A
 from urbanflux.operators import bikes as B
+from urbanflux.operators import weather as W
 from urbanflux.plans import jobs as J
-from urbanflux.plans.layers import SILVER_BIKES, Lake
+from urbanflux.plans.layers import SILVER_AIR, SILVER_BIKES, SILVER_WEATHER, Lake
 from urbanflux.sinks.documents import write_snapshot_documents
 from urbanflux.sinks.files import read_layer
 from urbanflux.session import apply_required_conf, lake_dir
@@ -44,10 +46,31 @@ def air_bronze_to_silver(spark: SparkSession, base: str) -> DataFrame:
     return J.air_bronze_to_silver(spark, load(spark, base, "air_snapshots"), lake)
 
 
+def weather_clean(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned weather layer, written by folder year and station and read back."""
+    lake = _setup(spark, base, "weather_clean")
+    J.write_weather_silver(load(spark, base, "weather_lines"), lake)
+    return read_layer(spark, lake.silver_weather, SILVER_WEATHER).select(*W.CLEAN_COLUMNS)
+
+
+def bike_clean(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned bike layer, written by date and snapshot and read back."""
+    lake = _setup(spark, base, "bike_clean")
+    J.write_bike_silver(SB.bike_snapshot_scan(load(spark, base, "bike_snapshots")), lake)
+    return read_layer(spark, lake.silver_bikes, SILVER_BIKES).select(*B.CLEAN_COLUMNS)
+
+
+def air_clean(spark: SparkSession, base: str) -> DataFrame:
+    """The cleaned air layer, written by city and date and read back."""
+    lake = _setup(spark, base, "air_clean")
+    J.write_air_silver(load(spark, base, "air_snapshots"), lake)
+    return read_layer(spark, lake.silver_air, SILVER_AIR).select(*A.CLEAN_COLUMNS)
+
+
 def silver_partitioned_sink(spark: SparkSession, base: str) -> DataFrame:
     """Write all three Silver layers and list every written partition with its row count."""
     lake = _setup(spark, base, "silver_partitioned_sink")
-    _clean_all(spark, base, lake)
+    _clean_all(spark, base, lake, by_document=True)
     return J.silver_partitions(spark, lake)
 
 
@@ -83,10 +106,10 @@ def air_silver_to_gold(spark: SparkSession, base: str) -> DataFrame:
     return J.air_silver_to_gold(spark, lake)
 
 
-def _clean_all(spark: SparkSession, base: str, lake: Lake) -> None:
+def _clean_all(spark: SparkSession, base: str, lake: Lake, by_document: bool = False) -> None:
     J.write_weather_silver(load(spark, base, "weather_lines"), lake)
     J.write_bike_silver(SB.bike_snapshot_scan(load(spark, base, "bike_snapshots")), lake)
-    J.write_air_silver(load(spark, base, "air_snapshots"), lake)
+    J.write_air_silver(load(spark, base, "air_snapshots"), lake, by_document)
 
 
 def cross_merge_job(spark: SparkSession, base: str) -> DataFrame:

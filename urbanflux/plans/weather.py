@@ -1,7 +1,8 @@
 """Weather queries over a folder of landed tables.
 
 Each function takes a session and the folder holding the landed tables and
-returns a lazy DataFrame; nothing runs until the caller acts on it.
+returns a lazy DataFrame. Only the landed files are counted at once, to choose how lines meet
+their file's header.
 """
 
 from __future__ import annotations

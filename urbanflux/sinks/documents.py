@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -11,39 +15,57 @@ from urbanflux.functions.types import schema
 from urbanflux.sources.bikes import SNAPSHOT_RECORD_FIELDS, SNAPSHOT_RECORD_SCHEMA, snapshot_id_of
 
 
+def write_files(files: DataFrame, root: str) -> int:
+    """Write each row of ``file_path, text`` as a UTF-8 file below ``root``; returns how many.
+
+    ``root`` is a path or URI that all executors can write to. A file appears under its name
+    when it is complete, and one that exists is replaced, so a task may run again.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                store, path = fs.FileSystem.from_uri(f"{root}/{row['file_path']}")
+                folder, _, name = path.rpartition("/")
+                partial = f"{folder}/_{TaskContext.get().taskAttemptId()}-{name}"
+                store.create_dir(folder)
+                with store.open_output_stream(partial) as out:
+                    out.write((row["text"] or "").encode())
+                store.move(partial, path)
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    return files.select("file_path", "text").mapInArrow(run, "n bigint").agg(F.sum("n")).first()[0] or 0
+
+
 def write_snapshot_documents(records: DataFrame, path: str) -> None:
-    """Write one JSON array document per distinct ``timestamp`` (a poll round).
+    """Write one JSON array per distinct ``timestamp`` (a poll round) as ``snapshot_<timestamp>.json``.
 
-    Elements are ordered by ``network_id`` then ``pos``, keep every key
-    (nulls included) and keep non-ASCII text as is. Rows are hash-partitioned
-    by round and sorted inside each task, so every round is written whole by
-    one task into its own ``snapshot=snapshot_<timestamp>`` folder; a round
-    without records writes nothing. The whole folder is replaced.
+    Elements are ordered by ``network_id`` then ``pos``, keep every key (nulls included) and keep
+    non-ASCII text as is. A round is one document of at most some megabytes; a round without
+    records writes nothing. Writing again replaces documents of the same name.
     """
-    body = F.to_json(F.struct(*SNAPSHOT_RECORD_FIELDS), {"ignoreNullFields": "false"})
-    ordered = Window.partitionBy("timestamp").orderBy("network_id", "pos")
-    whole = Window.partitionBy("timestamp")
-    rn = F.row_number().over(ordered)
-    n = F.count(F.lit(1)).over(whole)
-    line = F.concat(F.when(rn == 1, F.lit("[")).otherwise(F.lit("")), body,
-                    F.when(rn == n, F.lit("]")).otherwise(F.lit(",")))
-    docs = records.select(F.concat(F.lit("snapshot_"), F.col("timestamp")).alias("snapshot"),
-                          "network_id", "pos", line.alias("value"))
-    (docs.sortWithinPartitions("snapshot", "network_id", "pos")
-         .select("snapshot", "value")
-         .write.mode("overwrite").partitionBy("snapshot").text(path))
+    record = F.struct("network_id", "pos", F.struct(*SNAPSHOT_RECORD_FIELDS).alias("record"))
+    rounds = records.groupBy(F.concat(F.lit("snapshot_"), F.col("timestamp"), F.lit(".json")).alias("file_path")).agg(
+        F.array_sort(F.collect_list(record)).alias("rows"))
+    body = F.to_json(F.transform("rows", lambda row: row["record"]), {"ignoreNullFields": "false"})
+    write_files(rounds.select("file_path", body.alias("text")), path)
 
 
-def read_snapshot_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Snapshot records of every landed document under ``path``: one row per array element.
+def snapshot_records(documents: DataFrame) -> DataFrame:
+    """The records of snapshot documents given whole as ``snapshot_id, value``: one row per array element.
 
-    Returns ``snapshot_file`` (``velos/<snapshot id>.json``), ``pos`` (0-based
-    position in the array) and the record fields. Each document is read whole.
+    Returns ``snapshot_file`` (``velos/<snapshot id>.json``), ``pos`` (0-based position in the
+    array) and the record fields.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        snapshot_id_of(F.col("_metadata.file_path")).alias("snapshot_id"), "value")
-    element = schema(SNAPSHOT_RECORD_SCHEMA)
-    parsed = raw.select("snapshot_id", F.posexplode(F.from_json("value", ArrayType(element))).alias("pos", "r"))
+    parsed = documents.select("snapshot_id", F.posexplode(
+        F.from_json("value", ArrayType(schema(SNAPSHOT_RECORD_SCHEMA)))).alias("pos", "r"))
     return parsed.select(
         F.concat(F.lit("velos/"), F.col("snapshot_id"), F.lit(".json")).alias("snapshot_file"),
         F.col("pos").cast("int"), *[F.col(f"r.{f}").alias(f) for f in SNAPSHOT_RECORD_FIELDS])
+
+
+def read_snapshot_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Snapshot records of every landed document under ``path``."""
+    return snapshot_records(spark.read.text(path, wholetext=True).select(
+        snapshot_id_of(F.col("_metadata.file_path")).alias("snapshot_id"), "value"))

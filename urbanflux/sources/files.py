@@ -6,35 +6,48 @@ station-year of weather and a single collector run are at most some megabytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from urbanflux.sinks.documents import read_snapshot_documents
+from urbanflux.sinks.documents import read_snapshot_documents, snapshot_records
+from urbanflux.sources.bikes import snapshot_id_of
 from urbanflux.sources.tables import LANDED_SCHEMAS
 
 WEATHER_FOLDER, AIR_FOLDER, BIKE_FOLDER = "meteo/bronze", "pollution", "velos"
 
 
-def _whole_files(spark: SparkSession, root: str, folder: str, suffix: str) -> DataFrame:
-    """``file_path`` below ``root`` and ``value``, the whole text, of each file with a suffix."""
-    return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{suffix}")
+def whole_files(reader, root: str, folder: str, suffix: str) -> DataFrame:
+    """``file_path`` below ``root`` and ``value``, the whole text, of each file with a suffix.
+
+    ``reader`` is ``spark.read``, or ``spark.readStream`` for the files that land from now on.
+    """
+    return (reader.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{suffix}")
             .text(f"{root.rstrip('/')}/{folder}", wholetext=True)
             .select(F.regexp_extract("_metadata.file_path", rf".*/({folder}/.*)$", 1).alias("file_path"), "value"))
 
 
 def weather_file_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the CSV files in the weather year folders, as ``file_path, line_no, line``."""
-    files = _whole_files(spark, root, WEATHER_FOLDER, ".csv")
+    files = whole_files(spark.read, root, WEATHER_FOLDER, ".csv")
     lines = files.select("file_path", F.posexplode(F.split("value", "\n", -1)).alias("line_no", "line"))
     return lines.select("file_path", F.col("line_no").cast("long"), "line")
 
 
 def air_file_documents(spark: SparkSession, root: str) -> DataFrame:
     """The air documents in the date folders, as ``file_path, results``; null results where a file is no such document."""
+    return air_documents(whole_files(spark.read, root, AIR_FOLDER, ".json"))
+
+
+def air_documents(files: DataFrame) -> DataFrame:
+    """Air documents given whole as ``file_path, value``. A field that can't be read is null and spoils nothing else."""
     results = StructType.fromDDL(LANDED_SCHEMAS["air_snapshots"])["results"]
-    parsed = F.from_json("value", StructType([results]))
-    return _whole_files(spark, root, AIR_FOLDER, ".json").select("file_path", parsed["results"].alias("results"))
+    return files.select("file_path", F.from_json("value", StructType([results]))["results"].alias("results"))
+
+
+def bike_records(files: DataFrame) -> DataFrame:
+    """The records of bike snapshot documents given whole as ``file_path, value``."""
+    return snapshot_records(files.select(snapshot_id_of(F.col("file_path")).alias("snapshot_id"), "value"))
 
 
 def bike_file_records(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +55,17 @@ def bike_file_records(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshot_documents(spark, f"{root.rstrip('/')}/{BIKE_FOLDER}")
 
 
+def is_air_document(value: Column) -> Column:
+    """Whether a text is a JSON object with the key ``results``."""
+    return F.try_variant_get(F.try_parse_json(value), "$.results", "variant").isNotNull()
+
+
+def is_bike_document(value: Column) -> Column:
+    """Whether a text is a JSON array."""
+    return F.try_variant_get(F.try_parse_json(value), "$", "array<variant>").isNotNull()
+
+
 def unreadable_documents(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` of the air and bike files that hold no JSON document, to be reported."""
-    both = _whole_files(spark, root, AIR_FOLDER, ".json").unionByName(_whole_files(spark, root, BIKE_FOLDER, ".json"))
+    both = whole_files(spark.read, root, AIR_FOLDER, ".json").unionByName(whole_files(spark.read, root, BIKE_FOLDER, ".json"))
     return both.where(F.try_parse_json("value").isNull()).select("file_path")

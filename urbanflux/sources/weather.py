@@ -52,6 +52,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
     ])
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """The same lines over at least as many partitions as there are cores.
+
+    Splitting lines is most of the work. A large table is read by many tasks and stays as it
+    is; one that few tasks would read is dealt out first.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores, "file_path", "line_no")
+
+
 def lines_with_header(lines: DataFrame) -> DataFrame:
     """Every non-blank data line (line_no >= 1), split into raw fields, with its file's header.
 
@@ -67,10 +77,16 @@ def lines_with_header(lines: DataFrame) -> DataFrame:
     data = lines.filter((F.col("line_no") >= 1) & F.col("line").rlike(r"\S")).select("file_path", "line_no", "line")
     headers = file_headers(lines).drop("header_names")
     few = lines.filter(F.col("line_no") == 0).limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES
-    joined = data.join(F.broadcast(headers) if few else headers.hint("shuffle_hash"), "file_path", "inner")
+    joined = spread(data).join(F.broadcast(headers) if few else headers.hint("shuffle_hash"), "file_path", "inner")
     return seal(joined, csv_tokens(F.col("line")).alias("tokens")).drop("line").withColumn("n_fields", F.size("tokens"))
 
 
+def field(name: str) -> F.Column:
+    """A field of a split line by its place in the file's header; null if either lacks it."""
+    place = F.col(f"pos_{name}")
+    return F.when((place >= 0) & (place < F.least("n_fields", "header_width")), unquote(F.get("tokens", place)))
+
+
 def weather_csv_scan(lines: DataFrame) -> DataFrame:
     """Raw weather records matched to columns by each file's own header.
 
@@ -79,18 +95,12 @@ def weather_csv_scan(lines: DataFrame) -> DataFrame:
     fields beyond the header's width are ignored.
     """
     rows = lines_with_header(lines).filter((F.col("pos_station") >= 0) & (F.col("pos_date") >= 0))
-    usable = F.least(F.col("n_fields"), F.col("header_width"))
-
-    def pick(out: str) -> F.Column:
-        idx = F.col(f"pos_{out}")
-        return F.when((idx >= 0) & (idx < usable), unquote(F.get("tokens", idx)))
-
     return rows.select(
         "file_path",
         "line_no",
         F.regexp_extract("file_path", _YEAR_IN_PATH, 1).try_cast("int").alias("year"),
         F.regexp_extract("file_path", _FILE_STEM, 1).alias("station_file"),
-        *[pick(out).alias(out) for _, out in WEATHER_FIELDS],
+        *[field(out).alias(out) for _, out in WEATHER_FIELDS],
     )
 
 

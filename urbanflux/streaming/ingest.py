@@ -1,8 +1,8 @@
 """Structured Streaming ingestion of landed bike snapshots and air documents.
 
-A landing folder receives files of landed records (the layout of the
-``bike_snapshots`` and ``air_snapshots`` tables). Each stream reads new files
-with a fixed schema, cleans every micro-batch with the batch cleaners and
+A landing folder receives either files of landed records (the layout of the
+``bike_snapshots`` and ``air_snapshots`` tables) or the collectors' own JSON
+documents. Each stream reads new files, cleans every micro-batch with the batch cleaners and
 merges it into its cleaned table with :func:`merge_keep_first`. The stream's
 checkpoint records which files were committed, so a stopped stream resumes
 after the last committed batch; a batch interrupted before its commit is
@@ -23,6 +23,8 @@ from urbanflux.operators import air as A
 from urbanflux.operators import bikes as B
 from urbanflux.plans.layers import NULL_DATE_PARTITION
 from urbanflux.sources import bikes as SB
+from urbanflux.sources.files import (AIR_FOLDER, BIKE_FOLDER, air_documents, bike_records, is_air_document,
+                                     is_bike_document, whole_files)
 from urbanflux.streaming.merge import ensure_checkpoint_dir, merge_keep_first, read_merged
 
 # Landed bike snapshot records, one row per element of a snapshot document.
@@ -73,8 +75,7 @@ def clean_air_batch(landed: DataFrame) -> DataFrame:
     return A.clean_readings(landed)
 
 
-def _start(spark: SparkSession, source: DataFrame, handle, checkpoint: str, available_now: bool,
-           processing_time: str | None):
+def _start(source: DataFrame, handle, checkpoint: str, available_now: bool, processing_time: str | None):
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -83,6 +84,38 @@ def _start(spark: SparkSession, source: DataFrame, handle, checkpoint: str, avai
     return writer.start()
 
 
+def _reader(spark: SparkSession, max_files_per_trigger: int | None):
+    """A reader of landed files, however long before the latest one they were written."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else reader
+
+
+def _merge(clean: DataFrame, *into) -> DataFrame:
+    clean = clean.persist()
+    replaced = merge_keep_first(clean.sparkSession, clean, *into)
+    clean.unpersist()
+    return replaced
+
+
+def _merge_bikes(landed: DataFrame, table: str) -> DataFrame:
+    return _merge(clean_bike_batch(landed), table, BIKE_STREAM_TABLE, ["station_id", "timestamp"], BIKE_ORDER, ["date"], ["date"])
+
+
+def _merge_air(landed: DataFrame, table: str) -> DataFrame:
+    return _merge(clean_air_batch(landed), table, AIR_STREAM_TABLE, ["sensor_id", "pollutant", "timestamp"], AIR_ORDER,
+                  ["date", "city"], ["date"])
+
+
+def _merging(merge, table: str, on_batch=None, lock=None):
+    """A handler of micro-batches that cleans and merges each, then tells ``on_batch`` what was replaced."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with lock or nullcontext():
+            replaced = merge(batch, table)
+            if on_batch is not None:
+                on_batch(replaced, batch_id)
+    return handle
+
+
 def start_bike_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
                       processing_time: str | None = "60 seconds", on_batch=None, lock=None):
@@ -96,21 +129,8 @@ def start_bike_stream(spark: SparkSession, landing: str, table: str, checkpoint:
     is held around the merge and that call.
     """
     ensure_checkpoint_dir(spark, f"{checkpoint}/rdd")
-    reader = spark.readStream.schema(BIKE_LANDED)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    source = reader.parquet(landing)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_bike_batch(batch).persist()
-        with lock or nullcontext():
-            replaced = merge_keep_first(batch.sparkSession, clean, table, BIKE_STREAM_TABLE,
-                                        ["station_id", "timestamp"], BIKE_ORDER, ["date"], ["date"])
-            if on_batch is not None:
-                on_batch(replaced, batch_id)
-        clean.unpersist()
-
-    return _start(spark, source, handle, checkpoint, available_now, processing_time)
+    source = _reader(spark, max_files_per_trigger).schema(BIKE_LANDED).parquet(landing)
+    return _start(source, _merging(_merge_bikes, table, on_batch, lock), checkpoint, available_now, processing_time)
 
 
 def start_air_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -123,21 +143,56 @@ def start_air_stream(spark: SparkSession, landing: str, table: str, checkpoint:
     partitioned by date and city.
     """
     ensure_checkpoint_dir(spark, f"{checkpoint}/rdd")
-    reader = spark.readStream.schema(AIR_LANDED)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    source = reader.parquet(landing)
+    source = _reader(spark, max_files_per_trigger).schema(AIR_LANDED).parquet(landing)
+    return _start(source, _merging(_merge_air, table, on_batch, lock), checkpoint, available_now, processing_time)
+
+
+def _start_documents(spark: SparkSession, root: str, folder: str, is_document, records, merge, table: str, report: str,
+                     checkpoint: str, max_files_per_trigger: int | None, available_now: bool,
+                     processing_time: str | None):
+    """Start a stream of whole JSON documents below ``root/folder``.
+
+    Files that hold no such document are written to ``report``, each batch to a folder of its
+    own that a replay replaces.
+    """
+    ensure_checkpoint_dir(spark, f"{checkpoint}/rdd")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_air_batch(batch).persist()
-        with lock or nullcontext():
-            replaced = merge_keep_first(batch.sparkSession, clean, table, AIR_STREAM_TABLE,
-                                        ["sensor_id", "pollutant", "timestamp"], AIR_ORDER, ["date", "city"], ["date"])
-            if on_batch is not None:
-                on_batch(replaced, batch_id)
-        clean.unpersist()
+        files = batch.persist()
+        files.where(~is_document(F.col("value"))).select("file_path").write.mode("overwrite").parquet(f"{report}/batch={batch_id}")
+        merge(records(files), table)
+        files.unpersist()
+
+    source = whole_files(_reader(spark, max_files_per_trigger), root, folder, ".json")
+    return _start(source, handle, checkpoint, available_now, processing_time)
+
+
+def start_bike_document_stream(spark: SparkSession, root: str, table: str, report: str, checkpoint: str,
+                               max_files_per_trigger: int | None = None, available_now: bool = True,
+                               processing_time: str | None = "60 seconds"):
+    """Clean bike snapshots straight from the JSON arrays that land in ``velos`` below ``root``.
+
+    Merges as :func:`start_bike_stream` does, records in the order of their array.
+    """
+    return _start_documents(spark, root, BIKE_FOLDER, is_bike_document, bike_records, _merge_bikes, table, report,
+                            checkpoint, max_files_per_trigger, available_now, processing_time)
+
+
+def start_air_document_stream(spark: SparkSession, root: str, table: str, report: str, checkpoint: str,
+                              max_files_per_trigger: int | None = None, available_now: bool = True,
+                              processing_time: str | None = "60 seconds"):
+    """Clean air readings straight from the JSON documents in the date folders of ``pollution`` below ``root``.
+
+    Merges as :func:`start_air_stream` does. New date folders are picked up; a reading with an
+    unusable field is dropped or completed by the cleaner alone, the rest of its document stays.
+    """
+    return _start_documents(spark, root, AIR_FOLDER, is_air_document, air_documents, _merge_air, table, report,
+                            checkpoint, max_files_per_trigger, available_now, processing_time)
+
 
-    return _start(spark, source, handle, checkpoint, available_now, processing_time)
+def read_document_report(spark: SparkSession, report: str) -> DataFrame:
+    """``file_path`` of the landed files that a document stream could not read."""
+    return spark.read.schema("file_path string, batch bigint").parquet(report).select("file_path").distinct()
 
 
 def read_bike_stream_table(spark: SparkSession, table: str) -> DataFrame:

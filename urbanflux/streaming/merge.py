@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
     sc.setCheckpointDir(configured or fallback)
 
 
+def _matching(table: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join on columns in which null equals null."""
+    named = others.select(*[F.col(c).alias(f"__{c}") for c in columns])
+    return table.join(named, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in columns]), how)
+
+
 def merge_keep_first(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
                      keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str],
                      locate: Sequence[str]) -> DataFrame:
     """Merge ``batch`` rows into the table at ``path`` keeping, per key, the row with the smallest ``order``.
 
-    ``locate`` are partition columns derived from the key alone (for example
+    Null keys are equal to each other. ``locate`` are partition columns derived from the key alone (for example
     the date of a timestamp key), so a key's existing row is found by
     partition pruning. Every partition holding a row that shares a key with
     the batch, and every partition the batch writes to, is recomputed from
@@ -56,12 +63,12 @@ def merge_keep_first(spark: SparkSession, batch: DataFrame, path: str, schema: T
     if layer_exists(spark, path):
         table = read_merged(spark, path, schema, order)
         touched = batch.select(*locate, *keys).distinct()
-        matched = table.join(touched, [*locate, *keys], "left_semi")
+        matched = _matching(table, touched, [*locate, *keys], "left_semi")
         affected = affected.unionByName(matched.select(*partitions)).distinct()
-        candidates = table.join(affected, partitions, "left_semi").unionByName(batch)
+        candidates = _matching(table, affected, partitions, "left_semi").unionByName(batch)
     affected = affected.checkpoint(eager=True)
     winners = keep_first(candidates, list(keys), list(order)).checkpoint(eager=True)
-    emptied = affected.join(winners.select(*partitions).distinct(), partitions, "left_anti")
+    emptied = _matching(affected, winners.select(*partitions).distinct(), partitions, "left_anti")
     markers = emptied.select(*[F.col(f.name) if f.name in partitions else F.lit(None).cast(f.dataType).alias(f.name)
                                for f in schema.fields])
     write_partitions(winners.unionByName(markers), path, partition_by)
