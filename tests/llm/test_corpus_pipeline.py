@@ -27,3 +27,14 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert all("@" not in r.text and r.n_chars == len(r.text) for r in found.values())
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == found.keys()
+
+
+def test_boilerplate_lines_reach_no_later_stage(spark):
+    draw = random.Random(9)
+    text = lambda n: " ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(n))
+    menu = "Home | Shop | Made up menu line"
+    rows = [(i, f"{text(60)}\n{menu}\n{text(60)}", "host", 0) for i in range(30)] + [(None, menu, "host", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars int")
+    found = corpus_pipeline.apply_quality_rules(spark, docs, "").where("doc_id is not null").collect()
+    assert len(found) == 30 and sum(menu in r.text for r in found) <= 1
+    assert all(len(r.text.split()) >= 120 for r in found)

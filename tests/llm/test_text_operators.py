@@ -134,8 +134,21 @@ def test_lines_count_once_for_each_different_document(spark):
     songs = ["\n".join(line for _ in range(4) for line in (fresh(40), refrain)) for _ in range(5)]
     rows = [(i, text, "host") for i, text in enumerate(pages + songs)]
     found = quality_rules(spark.createDataFrame(rows, "doc_id int, text string, source string").coalesce(1)).orderBy("doc_id").collect()
-    assert [row.n_lost_words for row in found] == [0] + [120] * 29 + [0] * 5
-    assert [row.kept for row in found] == [True] + [False] * 29 + [True] * 5
+    pages, songs = found[:30], found[30:]
+    # Each menu line stays in one page.
+    assert sum(6 - row.n_lost_words // 20 for row in pages) == 6 and sum(row.kept for row in pages) <= 2
+    assert all(row.kept and row.lost_lines is None for row in songs)
+
+
+def test_quality_does_not_depend_on_the_order_of_rows(spark):
+    draw = random.Random(10)
+    fresh = lambda k: " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(k))
+    menu = "\n".join(fresh(20) for _ in range(4))
+    rows = [(i, f"{menu}\n{fresh(70)}", "host") for i in range(30)]
+    rows += [(30 + i, rows[i][1], "host") for i in range(5)]  # copies fare as their originals
+    results = [{row.doc_id: tuple(row)[:-1] for row in quality_rules(
+        spark.createDataFrame(own, "doc_id int, text string, source string").coalesce(1)).collect()} for own in (rows, rows[::-1])]
+    assert results[0] == results[1] and all(results[0][i][1:] == results[0][30 + i][1:] for i in range(5))
 
 
 # ---------------------------------------------------------------- near copies
@@ -332,6 +345,27 @@ def test_license_phrases_and_expressions(spark, empty):
     assert license_statements(empty).isEmpty()
 
 
+def test_base_license_phrases_equal_brute_force(spark):
+    draw = random.Random(12)
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    parts = [*" ".join(phrases).split(), *phrases, "MIT", "é", "licenses", "(", "2.0", "\n", "-"]
+    texts = [draw.choice([" ", "-", ", "]).join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(2000)]
+    for row in license_statements(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[row.doc_id].translate(FOLD))
+        hits = [(i, label) for phrase, label in phrases.items() for i in range(len(words))
+                if words[i:i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in hits] or [None]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word) == (len(words), len(hits), min(starts), max(starts))
+        assert row.base_labels == ",".join(sorted({label for _, label in hits}))
+
+
+def test_only_known_licenses_are_stated(spark):
+    texts = ["SPDX-License-Identifier: see LICENSE file", "SPDX-License-Identifier: MPL-2.0.", "the Mozilla Public License",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy", "SPDX-License-Identifier: BSD-3-Clause"]
+    rows = license_statements(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [row.labels for row in rows] == ["", "mpl", "mpl", "mit", "bsd"]
+
+
 @pytest.mark.parametrize("text, want", [
     ("MIT", ({"mit"}, True)), ("GPL-3.0-or-later OR MIT AND Apache-2.0", ({"gpl-3", "mit", "apache-2"}, True)),
     ("(GPL-3.0 OR MIT) AND GPL-2.0", ({"gpl-3", "mit", "gpl-2"}, False)), ("MIT AND", None), ("(MIT", None), ("", None), ("OR MIT", None)])
@@ -359,6 +393,12 @@ def test_languages_are_learned(spark, empty):
     assert predict_language(empty, learn_languages(empty, F.lit(True))).isEmpty()
 
 
+def test_nothing_is_toxic_without_labels(spark, empty):
+    texts = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id bigint, text string")
+    model = learn_toxicity(texts, spark.createDataFrame([], "doc_id bigint, toxic int"), F.lit(True))
+    assert all(row.score < 0.5 for row in score_toxicity(texts, model).collect())
+
+
 def test_toxicity_sees_disguised_insults(spark, empty):
     # Two invented insults among random words.
     draw = random.Random(7)

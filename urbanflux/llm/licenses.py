@@ -22,6 +22,12 @@ NOTICE_PHRASES = {
     "gnu general public license version 3": "gpl-3",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "licensed under the apache license": "apache-2",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "boost software license": "bsl",
+    "sil open font license": "ofl",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
     "redistribution and use in source and binary forms": "bsd",
@@ -36,7 +42,13 @@ _TAG = re.compile(r"(?:spdx-license-identifier|license-expression)\s*:\s*([^\r\n
 _EXPRESSION_TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 
 # Labels of licences that allow commercial use of derived work without sharing it alike.
-PERMISSIVE = {"mit", "apache-2", "bsd", "bsd-2-clause", "bsd-3-clause", "isc", "cc0", "cc-by", "public-domain", "unlicense", "zlib"}
+PERMISSIVE = {"mit", "apache-2", "bsd", "bsl", "isc", "cc0", "cc-by", "public-domain", "unlicense", "zlib", "postgresql", "ncsa", "0bsd", "wtfpl"}
+
+# Licence identifiers that tags may name: those with one label for all versions, and those whose
+# first version number is part of the label.
+UNVERSIONED = {"mit", "isc", "mpl", "epl", "lgpl", "agpl", "bsd", "bsl", "ofl", "cc0", "cc-by", "cc-by-sa", "cc-by-nc", "cc-by-nd",
+               "cc-by-nc-sa", "cc-by-nc-nd", "unlicense", "zlib", "wtfpl", "cddl", "eupl", "artistic", "postgresql", "ncsa", "0bsd"}
+VERSIONED = {"gpl", "apache"}
 
 # How sure each kind of evidence is.
 TAG_SCORE, PHRASE_SCORE, OTHER_PHRASE_SCORE = 1.0, 0.9, 0.7
@@ -48,11 +60,13 @@ _BINDS = {"or": 1, "and": 2, "with": 3}
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
-def license_label(identifier: str) -> str:
-    """The label of a licence identifier: lower case, without the parts that only tell versions apart."""
-    label = re.sub(r"(?:-only|-or-later|\+)$", "", identifier.lower())
-    label = re.sub(r"(?:\.0)+$", "", label)
-    return re.sub(r"-\d[\d.]*$", "", label) if label.startswith("cc") else label
+def license_label(identifier: str) -> str | None:
+    """The label of a licence identifier, the same that its notice has, or nothing for other words."""
+    name = re.sub(r"(?:-only|-or-later|\+)$", "", identifier.lower().rstrip("."))
+    family, version = re.fullmatch(r"(.*?)(?:-(\d+)[\d.]*(?:-clause)?)?", name).groups()
+    if family in VERSIONED and version:
+        return f"{family}-{version}"
+    return family if family in UNVERSIONED else name if name.startswith("licenseref-") else None
 
 
 def evaluate_expression(text: str) -> tuple[set[str], bool] | None:
@@ -60,7 +74,8 @@ def evaluate_expression(text: str) -> tuple[set[str], bool] | None:
 
     A shunting-yard pass: ``with`` binds tighter than ``and``, that tighter than ``or``. An
     exception after ``with`` leaves the licence's terms as they are. Text after a complete
-    expression, such as the end of a comment, is ignored; a malformed one gives nothing.
+    expression, such as the end of a comment, is ignored; a malformed one gives nothing, nor
+    does one that names an unknown licence.
     """
     values: list[tuple[set[str], bool]] = []
     pending: list[str] = []
@@ -81,6 +96,8 @@ def evaluate_expression(text: str) -> tuple[set[str], bool] | None:
             if token == ")" or name in _BINDS:
                 return None
             label = license_label(token)
+            if label is None and pending[-1:] != ["with"]:
+                return None
             values.append(({label}, label in PERMISSIVE))
             wants_value = False
         elif name in _BINDS:

@@ -41,11 +41,18 @@ def repeated_window_words(words: Column) -> Column:
     return let(words, lambda w: F.when(F.size(w) < WINDOW, 0).otherwise(let(windows(w), covered)))
 
 
+def _normalised(line: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(line), WHITE_SPACE, " "))
+
+
+def without_lines(text: Column, hashes: Column) -> Column:
+    """The text without the lines whose normalised form has one of these hashes."""
+    return F.array_join(F.filter(F.split(text, "\n", -1), lambda line: ~F.array_contains(hashes, F.xxhash64(_normalised(line)))), "\n")
+
+
 def _lines(text: Column) -> Column:
     """Each line with a word: the hash of its normalised form and its words."""
-    folded = F.transform(
-        F.split(F.lower(text), "\n", -1),
-        lambda line: F.trim(F.regexp_replace(line, WHITE_SPACE, " ")))
+    folded = F.transform(F.split(text, "\n", -1), _normalised)
     return F.transform(
         F.filter(folded, lambda line: line != ""),
         lambda line: F.struct(F.xxhash64(line).alias("line"),
@@ -61,11 +68,12 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated three-word windows. Beyond that, normalised lines are hashed and counted per
     host over different documents. Copies of one text are no sign of boilerplate, so
     documents whose normalised lines are all the same count as one. Lines above the limit
-    are removed from every document but the first that has them, and a document that loses
-    over half its words is rejected.
+    are removed from all documents but one text and its copies, which the hashes choose and not
+    the order of rows. A document that loses over half its words is rejected.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, kept, n_lost_words``, one row per input row. A null text has no words and
+    base_failed, kept, n_lost_words, lost_lines``, one row per input row; ``lost_lines`` has the
+    hashes of the lines to remove, for :func:`without_lines`, and is null without any. A null text has no words and
     fails; rows without a host share one. Repeated rows each get their own result. Other
     columns are ignored.
     """
@@ -87,12 +95,12 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     uses = per_doc.select("row", "host", F.xxhash64("lines").alias("content"), F.inline("lines"))
     common = written(
-        uses.groupBy("host", "line", "content").agg(F.min("row").alias("first"))
-        .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
+        uses.select("host", "line", "content").distinct()
+        .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("content").alias("spared"))
         .where(F.col("documents") > max_line_documents)
-        .select("host", "line", "first"), "common-lines")
-    lost = (uses.join(common, ["host", "line"]).where("row <> first")
-            .groupBy("row").agg(F.sum("words").alias("n_lost_words")))
+        .select("host", "line", "spared"), "common-lines")
+    lost = (uses.join(common, ["host", "line"]).where("content <> spared")
+            .groupBy("row").agg(F.sum("words").alias("n_lost_words"), F.collect_set("line").alias("lost_lines")))
 
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     n_lost = F.coalesce("n_lost_words", F.lit(0)).cast("long")
@@ -100,4 +108,4 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     base_failed.alias("base_failed"),
                     (~base_failed & (n_lost <= max_lost_share * F.col("n_words"))).alias("kept"),
-                    n_lost.alias("n_lost_words")))
+                    n_lost.alias("n_lost_words"), "lost_lines"))

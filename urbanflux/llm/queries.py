@@ -39,7 +39,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition and boilerplate measures of each document, and whether it is kept."""
-    return quality_rules(documents(spark, folder))
+    return quality_rules(documents(spark, folder)).drop("lost_lines")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

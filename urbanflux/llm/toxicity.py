@@ -215,7 +215,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, uses: tuple[float, float]
             side.append(bool(label))
     up, down = [[words for words, label in zip(own, side) if label == wanted] for wanted in (True, False)]
     if not up or not down:
-        share = (stands_for[toxic].sum() + 1) / (stands_for.sum() + 2)
+        share = (stands_for[toxic].sum() + 0.5) / (stands_for.sum() + 2)  # without any label, not toxic
         return ToxicityModel(np.zeros(_NUMBERS, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
 
     in_toxic, in_clean = (Counter(p for words in rows for p in set().union(*map(_pieces, words))) for rows in (up, down))
