@@ -15,7 +15,7 @@ from urbanflux.llm.common import written
 from urbanflux.llm.exact_dedup import exact_duplicates
 from urbanflux.llm.packing import packed_documents
 from urbanflux.llm.pii import redacted
-from urbanflux.llm.quality_rules import quality_rules
+from urbanflux.llm.quality_rules import quality_rules, without_lines
 from urbanflux.llm.queries import documents, tokenizer_file
 from urbanflux.llm.simhash import near_duplicates
 
@@ -31,9 +31,23 @@ def _keep(docs: DataFrame, decisions: DataFrame, kept: Column) -> DataFrame:
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
+def _with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """The documents with other texts, and their stated length brought up to date."""
+    changed = docs.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return changed
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop short and repetitive documents and those made of their host's boilerplate."""
-    return _keep(docs, quality_rules(docs), F.col("kept"))
+    """Drop short and repetitive documents and those made of their host's boilerplate, and remove
+    boilerplate lines from the others."""
+    decisions = written(quality_rules(docs).select("doc_id", "kept", "lost_lines"), "quality")
+    lines = written(decisions.where("kept and doc_id is not null and lost_lines is not null").groupBy("doc_id")
+                    .agg(F.array_distinct(F.flatten(F.collect_list("lost_lines"))).alias("__lines")), "lost-lines")
+    kept = _keep(docs, decisions, F.col("kept")).join(lines, "doc_id", "left")
+    text = F.when(F.col("__lines").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("__lines")))
+    return _with_text(kept, text).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,10 +62,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and bring their stated length up to date."""
-    masked = docs.withColumn("text", redacted(F.col("text")))
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked
+    return _with_text(docs, redacted(F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
