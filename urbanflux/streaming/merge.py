@@ -76,5 +76,8 @@ def merge_keep_first(spark: SparkSession, batch: DataFrame, path: str, schema: T
 
 
 def read_merged(spark: SparkSession, path: str, schema: T.StructType, order: Sequence[str]) -> DataFrame:
-    """The rows of a merged table. Each has a place it was landed at, which markers lack."""
+    """The rows of a merged table, none before its first batch. Each has a place it was landed at,
+    which markers lack."""
+    if not layer_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return read_layer(spark, path, schema).where(F.col(order[0]).isNotNull())
