@@ -42,12 +42,12 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop short and repetitive documents and those made of their host's boilerplate, and remove
     boilerplate lines from the others."""
-    decisions = written(quality_rules(docs).select("doc_id", "kept", "lost_lines"), "quality")
-    lines = written(decisions.where("kept and doc_id is not null and lost_lines is not null").groupBy("doc_id")
-                    .agg(F.array_distinct(F.flatten(F.collect_list("lost_lines"))).alias("__lines")), "lost-lines")
-    kept = _keep(docs, decisions, F.col("kept")).join(lines, "doc_id", "left")
-    text = F.when(F.col("__lines").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("__lines")))
-    return _with_text(kept, text).select(docs.columns)
+    decisions = (quality_rules(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.max("kept").alias("__kept"), F.array_distinct(F.flatten(F.collect_list("lost_lines"))).alias("__lines")))
+    # Nearly every document has a decision, so texts and decisions always meet by a shuffle.
+    decided = docs.join(decisions.hint("merge"), "doc_id", "left").where(F.coalesce("__kept", F.lit(True)))
+    text = F.when(F.size("__lines") > 0, without_lines(F.col("text"), F.col("__lines"))).otherwise(F.col("text"))
+    return _with_text(decided, text).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
