@@ -53,7 +53,7 @@ AIR_LANDED = T.StructType([
 BIKE_STREAM_TABLE = schema(
     "station_id string, timestamp timestamp, station_name string, latitude double, longitude double, "
     "bikes_available int, free_slots int, total_docks int, reseau string, ville string, snapshot_id string, "
-    "pos int, date string")
+    "pos int, bikes_known boolean, date string")
 AIR_STREAM_TABLE = schema(
     "sensor_id string, pollutant string, timestamp timestamp, value double, unit string, latitude double, "
     "longitude double, file_path string, loc_pos int, sensor_pos int, date date, city string")
@@ -65,7 +65,7 @@ AIR_ORDER = ("file_path", "loc_pos", "sensor_pos")
 
 def clean_bike_batch(landed: DataFrame) -> DataFrame:
     """Batch cleaner applied to one micro-batch of landed bike records."""
-    clean = B.bike_clean_with_source(SB.bike_snapshot_scan(landed))
+    clean = B.bike_clean_with_source(SB.bike_snapshot_scan(landed), ("bikes_known",))
     day = F.coalesce(F.date_format("timestamp", "yyyy-MM-dd"), F.lit(NULL_DATE_PARTITION))
     return clean.withColumn("date", day)
 
@@ -98,12 +98,12 @@ def _merge(clean: DataFrame, *into) -> DataFrame:
 
 
 def _merge_bikes(landed: DataFrame, table: str) -> DataFrame:
-    return _merge(clean_bike_batch(landed), table, BIKE_STREAM_TABLE, ["station_id", "timestamp"], BIKE_ORDER, ["date"], ["date"])
+    return _merge(clean_bike_batch(landed), table, BIKE_STREAM_TABLE, ["station_id", "timestamp"], BIKE_ORDER, ["date"], "date")
 
 
 def _merge_air(landed: DataFrame, table: str) -> DataFrame:
     return _merge(clean_air_batch(landed), table, AIR_STREAM_TABLE, ["sensor_id", "pollutant", "timestamp"], AIR_ORDER,
-                  ["date", "city"], ["date"])
+                  ["date", "city"], "date")
 
 
 def _merging(merge, table: str, on_batch=None, lock=None):

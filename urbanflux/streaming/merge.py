@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,14 +38,23 @@ def _matching(table: DataFrame, others: DataFrame, columns: Sequence[str], how:
     return table.join(named, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in columns]), how)
 
 
+def in_partitions(rows: DataFrame, column: str) -> Column:
+    """A filter for the dates present in ``rows``, null included, by which Spark skips all other partitions.
+
+    The dates pass through the driver; there are no more of them than days on the calendar.
+    """
+    dates = [row[0] for row in rows.select(column).distinct().collect()]
+    known = F.col(column).isin([date for date in dates if date is not None])
+    return known | F.col(column).isNull() if None in dates else known
+
+
 def merge_keep_first(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
                      keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str],
-                     locate: Sequence[str]) -> DataFrame:
+                     locate: str) -> DataFrame:
     """Merge ``batch`` rows into the table at ``path`` keeping, per key, the row with the smallest ``order``.
 
-    Null keys are equal to each other. ``locate`` are partition columns derived from the key alone (for example
-    the date of a timestamp key), so a key's existing row is found by
-    partition pruning. Every partition holding a row that shares a key with
+    Null keys are equal to each other. ``locate`` is the partition column that the key determines: the date of
+    its time. Only the batch's own dates are read from the table, however long its history. Every partition holding a row that shares a key with
     the batch, and every partition the batch writes to, is recomputed from
     its current rows plus the batch and replaced (dynamic overwrite). The
     recomputed rows are checkpointed to the shared checkpoint folder first,
@@ -61,9 +70,9 @@ def merge_keep_first(spark: SparkSession, batch: DataFrame, path: str, schema: T
     affected = batch.select(*partitions).distinct()
     candidates = batch
     if layer_exists(spark, path):
-        table = read_merged(spark, path, schema, order)
-        touched = batch.select(*locate, *keys).distinct()
-        matched = _matching(table, touched, [*locate, *keys], "left_semi")
+        table = read_merged(spark, path, schema, order).where(in_partitions(batch, locate))
+        touched = batch.select(locate, *keys).distinct()
+        matched = _matching(table, touched, [locate, *keys], "left_semi")
         affected = affected.unionByName(matched.select(*partitions)).distinct()
         candidates = _matching(table, affected, partitions, "left_semi").unionByName(batch)
     affected = affected.checkpoint(eager=True)
