@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import datetime
 import math
+import random
 import statistics
 from bisect import bisect_right
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from compare import same_rows
 from urbanflux.functions.geo import with_nearest_city
 from urbanflux.operators import air_sensors, cross, stations
 from urbanflux.operators import bikes as B
+from urbanflux.plans import air as air_plans
 from urbanflux.plans import bikes as bike_plans
 from urbanflux.plans import stations as plans
 from urbanflux.plans import weather as weather_plans
@@ -188,3 +192,100 @@ def test_interaction_periods(spark):
         three = [moved("avg_wind_speed", "avg_pm25"), moved("avg_temperature", "avg_usage_pressure"), moved("avg_pm25", "avg_usage_pressure")]
         want.append((city, day, *three, None if None in three else statistics.fmean(map(abs, three))))
     assert same_rows(cross.interaction_periods(table).collect(), want) == (True, "")
+
+
+def test_cyclist_exposure(spark, folder):
+    clean = B.bike_clean_with_source(bike_plans.records(spark, folder), ("bikes_known",))
+    place = {}
+    for r in sorted((r for r in clean.collect() if r.timestamp is not None), key=lambda r: r.timestamp):
+        place.setdefault((r.station_id, r.timestamp.date()), (r.latitude, r.longitude))
+    levels = defaultdict(lambda: defaultdict(list))
+    for r in air_plans.air_clean(spark, folder).collect():
+        if r.pollutant == "pm25" and None not in (r.latitude, r.longitude) and abs(r.latitude) <= 90 and abs(r.longitude) <= 180:
+            levels[r.date][r.latitude, r.longitude].append(r.value)
+    want = []
+    for r in B.bike_station_activity(clean).collect():
+        lat, lon = place[r.station_id, r.date]
+        best = min(((haversine(lat, lon, *at), at, statistics.fmean(own)) for at, own in levels[r.date].items()), default=(99, None, None))
+        near = best[0] <= 30 and abs(lat) <= 90 and abs(lon) <= 180
+        want.append((r.station_id, r.date, r.n_taken, *((best[2], best[0], best[2] > 15) if near else (None,) * 3)))
+    assert same_rows(plans.cyclist_exposure(spark, folder).collect(), want) == (True, "") and want
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.floats(-90, 90), st.floats(-180, 180), st.floats(0, 2 * math.pi), st.floats(0, 29.9999))
+def test_points_in_reach_lie_in_neighbouring_cubes(lat, lon, bearing, km):
+    """The rule behind the cubes, near poles and the date line too."""
+    phi, lam, d = math.radians(lat), math.radians(lon), km / 6371
+    phi2 = math.asin(max(-1, min(1, math.sin(phi) * math.cos(d) + math.cos(phi) * math.sin(d) * math.cos(bearing))))
+    lam2 = lam + math.atan2(math.sin(bearing) * math.sin(d) * math.cos(phi), math.cos(d) - math.sin(phi) * math.sin(phi2))
+    cube = lambda p, m: [math.floor(x * 6371 / 30.03) for x in (math.cos(p) * math.cos(m), math.cos(p) * math.sin(m), math.sin(p))]
+    assert all(abs(a - b) <= 1 for a, b in zip(cube(phi, lam), cube(phi2, lam2)))
+
+
+def test_exposure_across_the_date_line_and_with_ties(spark):
+    day, at = datetime.date(2026, 6, 1), datetime.datetime(2026, 6, 1, 8)
+    spots = {"east": (60.0, 179.9), "tie": (10.0, 20.0), "far": (-40.0, 0.0), "odd": (95.0, 0.0)}
+    activity = spark.createDataFrame([(s, day, 3) for s in spots], "station_id string, date date, n_taken long")
+    clean = spark.createDataFrame([(s, at, *p) for s, p in spots.items()], "station_id string, timestamp timestamp, latitude double, longitude double")
+    air = spark.createDataFrame([("pm25", day, 60.0, -179.9, 15.0), ("pm25", day, 10.0, 20.1, 8.0), ("pm25", day, 10.0, 19.9, 16.0),
+                                 ("pm10", day, 10.0, 20.0, 99.0), ("pm25", day, -40.0, 0.4, 50.0)],
+                                "pollutant string, date date, latitude double, longitude double, value double")
+    got = {r.station_id: (r.pm25, r.over_limit) for r in stations.cyclist_exposure(activity, clean, air).collect()}
+    assert got["east"] == (15.0, False) and got["far"] == got["odd"] == (None, None) and got["tie"][0] in (8.0, 16.0)
+
+
+def test_pollution_forecast(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    clean = air_plans.air_clean(spark, folder).select("sensor_id", "pollutant", "date", "city", "value").cache()
+    daily = weather_plans.city_daily_weather(spark, folder).cache()
+    rows = air_sensors.pollution_forecast(clean, daily).collect()
+    last = max(r.date for r in rows)
+    first = last - datetime.timedelta(days=6)
+    days, past, level = defaultdict(list), defaultdict(list), defaultdict(list)
+    for r in clean.collect():
+        days[r.sensor_id, r.pollutant, r.date].append(r.value)
+        if r.date < first:
+            past[r.sensor_id, r.pollutant].append(r.value)
+            level[r.pollutant].append(r.value)
+    assert {(r.sensor_id, r.pollutant, r.date) for r in rows} == {key for key in days if key[2] >= first} and len(rows) > 100
+    assert all(r.predicted_value >= 0 for r in rows)
+    errors = defaultdict(list)
+    for r in rows:
+        errors[r.pollutant].append((abs(r.value - r.predicted_value), abs(
+            r.value - statistics.fmean(past.get((r.sensor_id, r.pollutant)) or level[r.pollutant]))))
+    # Each pollutant counts by its rows, in units of the error of always expecting the sensor's mean.
+    ratio = sum(len(own) * sum(e for e, _ in own) / sum(plain for _, plain in own) for own in errors.values()) / len(rows)
+    assert ratio <= 1.05
+    # Readings of a day and later ones don't move its prediction.
+    middle = first + datetime.timedelta(days=3)
+    changed = clean.withColumn("value", F.when(F.col("date") >= F.lit(middle), F.col("value") * 3 + 40).otherwise(F.col("value")))
+    before, after = ({(r.sensor_id, r.pollutant, r.date): r.predicted_value for r in found if r.date <= middle}
+                     for found in (rows, air_sensors.pollution_forecast(changed, daily).collect()))
+    assert before.keys() == after.keys() and all(math.isclose(before[k], after[k], abs_tol=1e-9) for k in before)
+
+
+def test_forecast_learns_from_weather(spark):
+    noise = random.Random(5)
+    rows, weather = [], []
+    for d in range(60):
+        day, wind = datetime.date(2026, 6, 1) + datetime.timedelta(days=d), noise.uniform(0, 10)
+        weather.append(("lyon", day, 20.0, wind, 9000.0))
+        rows += [(f"s{k}", "pm10", day, "lyon", 60 + k - 3 * wind + noise.gauss(0, 1)) for k in range(8)]
+    clean = spark.createDataFrame(rows, "sensor_id string, pollutant string, date date, city string, value double")
+    daily = spark.createDataFrame(weather, "city string, date date, avg_temperature double, avg_wind_speed double, avg_visibility double")
+    got = air_sensors.pollution_forecast(clean, daily).collect()
+    start = min(r.date for r in got)
+    usual = {s: statistics.fmean(v for t, _, d, _, v in rows if t == s and d < start) for s, *_ in rows}
+    error, plain = (statistics.fmean(e) for e in zip(*[(abs(r.value - r.predicted_value), abs(r.value - usual[r.sensor_id])) for r in got]))
+    assert len(got) == 56 and error < 0.6 * plain and {r.warning for r in got} == {True, False}
+
+
+def test_forecast_without_past_or_weather(spark):
+    day = datetime.date(2026, 6, 1)
+    clean = spark.createDataFrame([(None, "no2", day, "lyon", 80.0), ("a", "pm25", day, "lille", 3.0)],
+                                  "sensor_id string, pollutant string, date date, city string, value double")
+    weather = spark.createDataFrame([], "city string, date date, avg_temperature double, avg_wind_speed double, avg_visibility double")
+    got = air_sensors.pollution_forecast(clean, weather).collect()
+    assert sorted((r.pollutant, r.predicted_value, r.warning) for r in got) == [("no2", 12.5, False), ("pm25", 7.5, False)]
+    assert air_sensors.pollution_forecast(clean.limit(0), weather).count() == 0

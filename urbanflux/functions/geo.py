@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +28,28 @@ def haversine_km(lat: Column, lon: Column, lat0: float, lon0: float,
     return F.lit(2.0 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 
-def _valid_point(lat: Column, lon: Column) -> Column:
+def valid_point(lat: Column, lon: Column) -> Column:
+    """Whether both coordinates are known and on the globe."""
     return lat.isNotNull() & lon.isNotNull() & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
 
 
+def sphere_cube(lat: Column, lon: Column, km: float) -> Column:
+    """The cube, a little over ``km`` wide, that holds a point of the globe seen as a ball in space.
+
+    Unlike cells of degrees, cubes keep their width towards the poles and know no date line.
+    """
+    phi, lam, size = F.radians(lat), F.radians(lon), EARTH_RADIUS_KM / (km * 1.001)
+    parts = {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
+    return F.struct(*[F.floor(part * size).cast("int").alias(axis) for axis, part in parts.items()])
+
+
+def nearby_cubes(lat: Column, lon: Column, km: float) -> Column:
+    """The cubes in which all points within ``km`` lie: a point's own cube and the 26 around it."""
+    own = sphere_cube(lat, lon, km)
+    return F.array(*[F.struct(*[(own[axis] + step).alias(axis) for axis, step in zip("xyz", steps)])
+                     for steps in product((-1, 0, 1), repeat=3)])
+
+
 def nearest_city(lat: Column, lon: Column,
                  centres: Sequence[tuple[str, float, float]] = CITY_CENTRES,
                  max_km: float = CITY_RADIUS_KM, radius_km: float = EARTH_RADIUS_KM) -> Column:
@@ -50,7 +69,7 @@ def nearest_city(lat: Column, lon: Column,
     for (city, _, _), t in zip(centres, terms):
         pick = F.when(t == best, F.lit(city)) if pick is None else pick.when(t == best, F.lit(city))
     dist = F.lit(2.0 * radius_km) * F.atan2(F.sqrt(best), F.sqrt(F.lit(1.0) - best))
-    return F.when(_valid_point(lat, lon) & (dist <= F.lit(max_km)), pick).otherwise(F.lit(UNKNOWN_CITY))
+    return F.when(valid_point(lat, lon) & (dist <= F.lit(max_km)), pick).otherwise(F.lit(UNKNOWN_CITY))
 
 
 def with_nearest_city(df: DataFrame, lat: str, lon: str, out: str = "city",
@@ -84,7 +103,7 @@ def with_nearest_city(df: DataFrame, lat: str, lon: str, out: str = "city",
         pick = F.when(cond, F.lit(city)) if pick is None else pick.when(cond, F.lit(city))
     best = F.col("__best")
     dist = F.lit(2.0 * radius_km) * F.atan2(F.sqrt(best), F.sqrt(F.lit(1.0) - best))
-    placed = F.when(_valid_point(F.col(lat), F.col(lon)) & (dist <= F.lit(max_km)), pick).otherwise(F.lit(UNKNOWN_CITY))
+    placed = F.when(valid_point(F.col(lat), F.col(lon)) & (dist <= F.lit(max_km)), pick).otherwise(F.lit(UNKNOWN_CITY))
     return seal(ranked, placed.alias(out)).drop(phi, lam, cos_phi, *a_cols, "__best")
 
 

@@ -10,7 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from urbanflux.functions.geo import UNKNOWN_CITY, haversine_km, with_nearest_city
+from urbanflux.config import CITY_RADIUS_KM, EPISODE_LIMITS
+from urbanflux.functions.geo import UNKNOWN_CITY, haversine_km, nearby_cubes, sphere_cube, valid_point, with_nearest_city
 from urbanflux.operators.bikes import EMPTY_BELOW_MILLI, FULL_ABOVE_MILLI
 
 ASOF_MEASURES = ("temperature", "wind_speed", "precipitation", "visibility")
@@ -78,6 +79,31 @@ def bike_weather_asof(filled: DataFrame, observations: DataFrame) -> DataFrame:
     return joined.select("station_id", "timestamp", "city", "fill_ratio", "last_seen.*")
 
 
+def cyclist_exposure(activity: DataFrame, clean: DataFrame, readings: DataFrame) -> DataFrame:
+    """Bikes taken per station and day beside the fine-particle level of the closest air sensor within 30 km.
+
+    ``activity`` has one row per station and date, ``clean`` the cleaned station rows (where a station
+    stood is read from its first of the day), ``readings`` the cleaned air readings. Stations and
+    sensors meet in cubes 30 km wide, so only near ones are compared, whatever city they belong to.
+    Equal distances go to the smallest (latitude, longitude). Without a sensor the air columns are null.
+    """
+    at = F.to_date("timestamp").alias("date")
+    places = clean.where(F.col("station_id").isNotNull() & F.col("timestamp").isNotNull()).groupBy("station_id", at).agg(
+        F.min_by(F.struct("latitude", "longitude"), "timestamp").alias("place")).select("station_id", "date", "place.*")
+    sensors = (readings.where((F.col("pollutant") == "pm25") & valid_point(F.col("latitude"), F.col("longitude")))
+               .groupBy("date", F.col("latitude").alias("air_lat"), F.col("longitude").alias("air_lon"))
+               .agg(F.avg("value").alias("pm25")))
+    near = (places.where(valid_point(F.col("latitude"), F.col("longitude")))
+            .withColumn("cube", sphere_cube(F.col("latitude"), F.col("longitude"), CITY_RADIUS_KM))
+            .join(sensors.withColumn("cube", F.explode(nearby_cubes(F.col("air_lat"), F.col("air_lon"), CITY_RADIUS_KM))), ["date", "cube"])
+            .withColumn("distance_km", haversine_km(F.col("latitude"), F.col("longitude"), F.col("air_lat"), F.col("air_lon")))
+            .where(F.col("distance_km") <= CITY_RADIUS_KM)
+            .groupBy("station_id", "date").agg(F.min(F.struct("distance_km", "air_lat", "air_lon", "pm25")).alias("closest")))
+    return activity.join(near, ["station_id", "date"], "left").select(
+        "station_id", "date", "n_taken", "closest.pm25", "closest.distance_km",
+        (F.col("closest.pm25") > EPISODE_LIMITS["pm25"]).alias("over_limit"))
+
+
 def bike_fill_forecast(filled: DataFrame, daily_weather: DataFrame, test_days: int = 7) -> DataFrame:
     """Predict the fullness of every station over the last ``test_days`` dates from the dates before.
 

@@ -21,6 +21,7 @@ from urbanflux.operators import cross as X
 from urbanflux.operators import rejects as R
 from urbanflux.operators import weather as W
 from urbanflux.plans.layers import NULL_DATE_PARTITION, SILVER_AIR, SILVER_BIKES, SILVER_WEATHER, Lake
+from urbanflux.sinks.compaction import compact, data_files
 from urbanflux.sinks.documents import read_snapshot_documents, write_snapshot_documents
 from urbanflux.sinks.files import overwrite_table, read_layer, write_partitions
 from urbanflux.sources import air as SA
@@ -160,6 +161,27 @@ def silver_partitions(spark: SparkSession, lake: Lake) -> DataFrame:
     return weather.unionByName(bikes).unionByName(air)
 
 
+def compact_silver(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rewrite the cleaned layers into few files ordered by what indicator jobs select: station, time or city.
+
+    The rewritten layers are read with :func:`read_compacted`. Returns each layer's rows, its
+    partitions before and its files after; a layer without rows is left out.
+    """
+    layers = {
+        "weather": (lake.silver_weather, SILVER_WEATHER, W.CLEAN_COLUMNS, ("year", "station_id", "timestamp")),
+        "bikes": (lake.silver_bikes, SILVER_BIKES, B.CLEAN_COLUMNS, ("timestamp", "station_id")),
+        "air": (lake.silver_air, SILVER_AIR, A.CLEAN_COLUMNS, ("city", "date", "sensor_id", "timestamp")),
+    }
+    before = {row.layer: row.n for row in silver_partitions(spark, lake).groupBy("layer").agg(F.count("*").alias("n")).collect()}
+    done = []
+    for layer, n_partitions in before.items():
+        path, columns, kept, order = layers[layer]
+        n_rows, n_files = compact(read_layer(spark, path, columns).select(*kept), data_files(spark, path)[1],
+                                  lake.compacted(layer), order)
+        done.append((layer, n_rows, n_partitions, n_files))
+    return spark.createDataFrame(done, "layer string, n_rows bigint, files_before bigint, files_after bigint")
+
+
 # ---------------------------------------------------------------- Silver -> Gold
 
 def _gold_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame:

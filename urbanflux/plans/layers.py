@@ -52,5 +52,8 @@ class Lake:
     def weather_audit(self) -> str:
         return self.path("audit", "weather_files")
 
+    def compacted(self, layer: str) -> str:
+        return self.path("compacted", layer)
+
     def gold(self, feed: str, table: str) -> str:
         return self.path("gold", feed, table)

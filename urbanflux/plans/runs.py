@@ -74,6 +74,13 @@ def silver_partitioned_sink(spark: SparkSession, base: str) -> DataFrame:
     return J.silver_partitions(spark, lake)
 
 
+def cleaned_layer_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """Write all three Silver layers in small partitions, then rewrite each into few ordered files."""
+    lake = _setup(spark, base, "cleaned_layer_compaction")
+    _clean_all(spark, base, lake, by_document=True)
+    return J.compact_silver(spark, lake)
+
+
 def ingest_audit(spark: SparkSession, base: str) -> DataFrame:
     """Cleaning status of every landed weather file."""
     apply_required_conf(spark)

@@ -40,3 +40,14 @@ def temperature_normals(spark: SparkSession, base: str) -> DataFrame:
 def interaction_periods(spark: SparkSession, base: str) -> DataFrame:
     """How bike use, pollution and weather moved together per city over each stretch of 30 days."""
     return X.interaction_periods(cross.city_daily_merge(spark, base))
+
+
+def pollution_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Daily means of each air sensor over the last week as predicted from earlier days and the weather."""
+    return air_sensors.pollution_forecast(air.air_clean(spark, base), weather.city_daily_weather(spark, base))
+
+
+def cyclist_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """How many bikes are taken per station and day, and the fine particles at the closest air sensor."""
+    clean = B.bike_clean_with_source(bikes.records(spark, base), ("bikes_known",))
+    return stations.cyclist_exposure(B.bike_station_activity(clean), clean, air.air_clean(spark, base))
