@@ -18,9 +18,11 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from urbanflux.llm import packing
 from urbanflux.llm import quality_rules as quality
 from urbanflux.llm import simhash
 from urbanflux.llm.byte_bpe import RankVocabulary, encoded_and_decoded
+from urbanflux.llm.common import written
 from urbanflux.llm.components import connected_components
 from urbanflux.llm.exact_dedup import exact_duplicates
 from urbanflux.llm.language_id import learn_languages, predict_language
@@ -322,6 +324,15 @@ def test_groups_exchange_what_leaves_room(spark):
     assert result.select("sequence_id").distinct().count() <= 1.02 * together
 
 
+def test_few_rounds_of_packing_where_no_group_reaches_its_bound(spark, monkeypatch):
+    sizes = [26 + i * i % 20 for i in range(2000)]
+    rounds = []
+    monkeypatch.setattr(packing, "written", lambda table, label: rounds.append(label) or written(table, label))
+    result = packed(spark.createDataFrame([(size,) for size in sizes], "length bigint"), 100, group_pieces=200).collect()
+    assert sorted(row.length for row in result) == sorted(sizes)
+    assert len(rounds) <= 5  # each leaves at most half of the rows to the next
+
+
 def test_bound_is_never_above_a_packing():
     draw = np.random.default_rng(5)
     for _ in range(200):

@@ -87,9 +87,10 @@ def packed(items: DataFrame, capacity: int = SEQUENCE_LENGTH, group_pieces: int
 
     Rows are dealt at random into groups of about ``group_pieces``, and each group is packed by
     best fit, largest first. A lower bound certifies a group whose count no packing can beat.
-    The sequences that still have room, and in groups above their bound all that aren't full,
-    give up their rows; those are dealt anew into fewer groups and packed again, until one
-    group is left or a round frees no sequence. Adds ``sequence_id`` and ``offset``.
+    Its emptiest sequences, and in groups above their bound all that aren't full, give up their
+    rows, the emptiest first and at most half of the group's; those are dealt anew into fewer groups and
+    packed again until one group is left. So rounds grow with the logarithm of the rows alone.
+    Adds ``sequence_id`` and ``offset``.
     """
     columns = items.columns
     schema = items.withColumns({"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint"),
@@ -103,21 +104,23 @@ def packed(items: DataFrame, capacity: int = SEQUENCE_LENGTH, group_pieces: int
             certified = len(room) == fewest_bins(sizes, capacity)
             # In a certified group only the emptiest sequence can still be of use to others.
             again = (room == room.max()) & (room > 0) if certified else room > 0
+            emptiest = np.argsort(-room, kind="stable")
+            again[emptiest[np.cumsum(np.bincount(bins)[emptiest]) > len(sizes) / 2]] = False
             first = (level << 56) | (key[0].as_py() << 24)
             return (group.select(columns).append_column("sequence_id", pa.array(first + bins))
                     .append_column("offset", pa.array(places)).append_column("open", pa.array(again[bins])))
         return run
 
-    done, rest, before, level = [], items, None, 0
+    done, rest, level = [], items, 0
     while True:
         n_rows = rest.count()
         n_groups = -(-n_rows // group_pieces) or 1
         dealt = rest.withColumn("group", F.floor(F.rand(level) * n_groups).cast("bigint"))
         result = written(dealt.groupBy("group").applyInArrow(packer(level), schema), "packed")
-        if n_groups == 1 or n_rows == before:
+        if n_groups == 1:
             return _union(done + [result]).drop("open")
         done.append(result.where("not open"))
-        rest, before, level = result.where("open").select(columns), n_rows, level + 1
+        rest, level = result.where("open").select(columns), level + 1
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
