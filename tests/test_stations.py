@@ -127,6 +127,11 @@ def test_forecast_learns_the_daily_cycle_of_well_known_stations(spark, data_root
     assert ours < 0.9 * plain
 
 
+def test_fill_forecast_cleans_its_input_once(spark, data_root):
+    files = plans.bike_fill_forecast(spark, str(data_root / "sf0.001")).inputFiles()
+    assert files and not [file for file in files if "bike_snapshots" in file or "weather_lines" in file]
+
+
 def test_sensor_drift(spark):
     days = [datetime.date(2026, 6, 1) + datetime.timedelta(days=k) for k in range(24)]
     rows = []

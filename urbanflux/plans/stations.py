@@ -9,6 +9,17 @@ from urbanflux.operators import bikes as B
 from urbanflux.operators import cross as X
 from urbanflux.operators import weather as W
 from urbanflux.plans import air, bikes, cross, weather
+from urbanflux.plans.layers import Lake
+from urbanflux.session import lake_dir
+from urbanflux.sinks.files import overwrite_table
+
+
+def _stored(table: DataFrame, base: str, job: str, name: str) -> DataFrame:
+    """A table written and read back: a forecast passes over its input several times, which is then cleaned once."""
+    spark = table.sparkSession
+    path = Lake(lake_dir(spark, base, job)).path("input", name)
+    overwrite_table(table, path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def bike_rebalancing_sources(spark: SparkSession, base: str) -> DataFrame:
@@ -24,7 +35,9 @@ def bike_weather_asof(spark: SparkSession, base: str) -> DataFrame:
 
 def bike_fill_forecast(spark: SparkSession, base: str) -> DataFrame:
     """The fullness of each station over the last week as predicted from the weeks before."""
-    return stations.bike_fill_forecast(bikes.filled(spark, base), weather.city_daily_weather(spark, base))
+    filled = bikes.filled(spark, base).select("station_id", "timestamp", "fill_ratio", "latitude", "longitude")
+    return stations.bike_fill_forecast(_stored(filled, base, "bike_fill_forecast", "bikes"),
+                                       _stored(weather.city_daily_weather(spark, base), base, "bike_fill_forecast", "weather"))
 
 
 def air_sensor_drift(spark: SparkSession, base: str) -> DataFrame:
