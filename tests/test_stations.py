@@ -240,6 +240,11 @@ def test_exposure_across_the_date_line_and_with_ties(spark):
     assert got["east"] == (15.0, False) and got["far"] == got["odd"] == (None, None) and got["tie"][0] in (8.0, 16.0)
 
 
+def test_pollution_forecast_cleans_its_input_once(spark, data_root):
+    files = plans.pollution_forecast(spark, str(data_root / "sf0.001")).inputFiles()
+    assert files and not [file for file in files if "air_snapshots" in file or "weather_lines" in file]
+
+
 def test_pollution_forecast(spark, data_root):
     folder = str(data_root / "sf0.01")
     clean = air_plans.air_clean(spark, folder).select("sensor_id", "pollutant", "date", "city", "value").cache()

@@ -57,7 +57,9 @@ def interaction_periods(spark: SparkSession, base: str) -> DataFrame:
 
 def pollution_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Daily means of each air sensor over the last week as predicted from earlier days and the weather."""
-    return air_sensors.pollution_forecast(air.air_clean(spark, base), weather.city_daily_weather(spark, base))
+    clean = air.air_clean(spark, base).select("sensor_id", "pollutant", "date", "value", "city")
+    return air_sensors.pollution_forecast(_stored(clean, base, "pollution_forecast", "air"),
+                                          _stored(weather.city_daily_weather(spark, base), base, "pollution_forecast", "weather"))
 
 
 def cyclist_exposure(spark: SparkSession, base: str) -> DataFrame:
