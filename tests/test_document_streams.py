@@ -73,3 +73,13 @@ def test_air_documents(spark, tmp_path, per_batch):
     assert sorted((r.sensor_id or "", r.city, r.value) for r in got) == [("", "paris", 6.0), ("8", "paris", 9.0), ("9", "paris", 1.0)]
     assert [r.file_path for r in SI.read_document_report(spark, report).collect()] == \
         ["pollution/date=2026-06-02/snapshots_130000.json"]
+
+
+def test_new_documents_are_looked_up_in_a_bounded_number_of_tasks(spark, tmp_path):
+    for k in range(250):
+        put(tmp_path, f"in/pollution/date=2026-06-02/snapshots_{k:06}.json", json.dumps({"results": []}))
+    query = SI.start_air_document_stream(spark, *[str(tmp_path / n) for n in ("in", "table", "report", "checkpoint")])
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(stage).numTasks for stage in stages if tracker.getStageInfo(stage)) <= 200

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from contextlib import nullcontext
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +26,7 @@ from urbanflux.plans.layers import NULL_DATE_PARTITION
 from urbanflux.sources import bikes as SB
 from urbanflux.sources.files import (AIR_FOLDER, BIKE_FOLDER, air_documents, bike_records, is_air_document,
                                      is_bike_document, whole_files)
-from urbanflux.streaming.merge import ensure_checkpoint_dir, layer_exists, merge_keep_first, read_merged
+from urbanflux.streaming.merge import ensure_checkpoint_dir, merge_keep_first, read_merged
 
 # Landed bike snapshot records, one row per element of a snapshot document.
 BIKE_LANDED = schema(
@@ -156,8 +157,6 @@ def _start_documents(spark: SparkSession, root: str, folder: str, is_document, r
     own that a replay replaces.
     """
     ensure_checkpoint_dir(spark, f"{checkpoint}/rdd")
-    if not layer_exists(spark, f"{root}/{folder}"):  # writing no rows makes the folder
-        spark.createDataFrame([], "value string").write.mode("append").text(f"{root}/{folder}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = batch.persist()
@@ -165,7 +164,11 @@ def _start_documents(spark: SparkSession, root: str, folder: str, is_document, r
         merge(records(files), table)
         files.unpersist()
 
-    source = whole_files(_reader(spark, max_files_per_trigger), root, folder, ".json")
+    try:
+        source = whole_files(_reader(spark, max_files_per_trigger), root, folder, ".json")
+    except AnalysisException:  # nothing has landed yet; writing no rows makes the folder
+        spark.createDataFrame([], "value string").write.mode("append").text(f"{root}/{folder}")
+        source = whole_files(_reader(spark, max_files_per_trigger), root, folder, ".json")
     return _start(source, handle, checkpoint, available_now, processing_time)
 
 
