@@ -50,11 +50,11 @@ def in_partitions(rows: DataFrame, column: str) -> Column:
 
 def merge_keep_first(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
                      keys: Sequence[str], order: Sequence[str], partition_by: Sequence[str],
-                     locate: str) -> DataFrame:
+                     locate: Sequence[str]) -> DataFrame:
     """Merge ``batch`` rows into the table at ``path`` keeping, per key, the row with the smallest ``order``.
 
-    Null keys are equal to each other. ``locate`` is the partition column that the key determines: the date of
-    its time. Only the batch's own dates are read from the table, however long its history. Every partition holding a row that shares a key with
+    Null keys are equal to each other. ``locate`` are the partition columns that the key determines, such as the
+    date of its time. Only the batch's own dates are read from the table, however long its history. Every partition holding a row that shares a key with
     the batch, and every partition the batch writes to, is recomputed from
     its current rows plus the batch and replaced (dynamic overwrite). The
     recomputed rows are checkpointed to the shared checkpoint folder first,
@@ -70,9 +70,11 @@ def merge_keep_first(spark: SparkSession, batch: DataFrame, path: str, schema: T
     affected = batch.select(*partitions).distinct()
     candidates = batch
     if layer_exists(spark, path):
-        table = read_merged(spark, path, schema, order).where(in_partitions(batch, locate))
-        touched = batch.select(locate, *keys).distinct()
-        matched = _matching(table, touched, [locate, *keys], "left_semi")
+        table = read_merged(spark, path, schema, order)
+        for column in locate:
+            table = table.where(in_partitions(batch, column))
+        touched = batch.select(*locate, *keys).distinct()
+        matched = _matching(table, touched, [*locate, *keys], "left_semi")
         affected = affected.unionByName(matched.select(*partitions)).distinct()
         candidates = _matching(table, affected, partitions, "left_semi").unionByName(batch)
     affected = affected.checkpoint(eager=True)
