@@ -34,7 +34,7 @@ from urbanflux.llm.records import read_record, read_records, write_records
 from urbanflux.llm.simhash import near_duplicates
 from urbanflux.llm.tokens import SPLIT_PATTERN
 from urbanflux.llm.toxicity import fit_toxicity, learn_toxicity, score_toxicity
-from urbanflux.llm.word_tokens import TextEncoder
+from urbanflux.llm.word_tokens import TextEncoder, text_slices
 
 # Columns besides doc_id and text clash with names the operators use themselves.
 SCHEMA = "doc_id bigint, text string, source string, score double, row string, fp string, kept string, length string, lang string"
@@ -324,6 +324,13 @@ def test_groups_exchange_what_leaves_room(spark):
     assert result.select("sequence_id").distinct().count() <= 1.02 * together
 
 
+def test_texts_are_encoded_in_parts_of_some_megabytes():
+    texts = pa.array(["made up " * 12_500] * 100 + [None])
+    parts = list(text_slices(texts))
+    assert max(sum(map(len, part.to_pylist())) for part in parts) <= 4_000_000
+    assert [text for part in parts for text in part.to_pylist()] == [text or "" for text in texts.to_pylist()]
+
+
 def test_few_rounds_of_packing_where_no_group_reaches_its_bound(spark, monkeypatch):
     sizes = [26 + i * i % 20 for i in range(2000)]
     rounds = []

@@ -147,8 +147,11 @@ class TextEncoder:
         return Tokens(np.concatenate(found), np.concatenate([[0], np.cumsum([len(ids) for ids in found])]))
 
 
-def text_slices(texts: pa.Array, size: int = 16_000_000) -> Iterator[pa.Array]:
-    """The texts of a column in order, null as empty, in parts of about ``size`` bytes or one text."""
+def text_slices(texts: pa.Array, size: int = 4_000_000) -> Iterator[pa.Array]:
+    """The texts of a column in order, null as empty, in parts of about ``size`` bytes or one text.
+
+    Encoding takes many times the size of a part in memory, in every task at once.
+    """
     texts = texts.cast(pa.string()).fill_null("")
     behind = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     start = 0
