@@ -1,4 +1,4 @@
-"""Layers of many small partitions: names, rows and what a stopped run leaves."""
+"""Layers of many small partitions, and weather groups taken apart once."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
+from urbanflux.operators import weather as W
 from urbanflux.sinks.files import read_layer, write_partitions, write_small_partitions
+from urbanflux.sources import weather as SW
 
 # Made-up partition values: characters that folder names escape, none, and an empty text.
 ROWS = [("a/b=c%2F:[x]", dt.date(2026, 6, 1), 1, dt.datetime(2026, 6, 1, 10), 0.5), ("é ü", dt.date(2026, 6, 1), 2, None, None),
@@ -46,3 +48,14 @@ def test_long_partitions_are_one_file(spark, tmp_path):
     write_small_partitions(rows, str(tmp_path / "long"), ["part"], ["id"])
     assert folders(tmp_path / "long") == ["part=0", "part=1"]
     assert spark.read.parquet(str(tmp_path / "long")).agg(F.count_distinct("id")).first()[0] == 50_000
+
+
+def test_packed_weather_groups_are_split_once_per_integer(spark, tmp_path):
+    lines = spark.createDataFrame([("meteo/bronze/2026/a.csv", 0, '"STATION","DATE","TMP","WND"'),
+                                   ("meteo/bronze/2026/a.csv", 1, '"A","2026-06-01T00:00:00","+0105,1","090,1,N,0031,1"')],
+                                  "file_path string, line_no long, line string")
+    measures = W.weather_decode(SW.weather_csv_scan(lines))
+    row = measures.first()
+    assert (row.temperature, row.wind_direction, row.wind_speed, row.pressure) == (10.5, 90, 3.1, None)
+    plan = measures._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2 * len(W.PACKED)  # once to test the text, once to read it
