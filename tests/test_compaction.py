@@ -53,3 +53,15 @@ def test_a_stopped_or_wrong_run_leaves_the_version_before(spark, tmp_path, monke
     assert K.read_compacted(spark, root).count() == 10
     K.compact(spark.range(30), 1, root, ["id"])
     assert K.read_compacted(spark, root).count() == 30
+
+
+def test_source_rows_are_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    K.compact(spark.range(1000).mapInArrow(count, "id long"), 1, str(tmp_path / "out"), ["id"])
+    assert reads.value == 1000

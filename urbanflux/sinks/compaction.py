@@ -43,7 +43,16 @@ def compact(table: DataFrame, source_bytes: int, root: str, order: Sequence[str]
     Rows are dealt out and sorted by ``order``, so rows that agree on its first columns lie side by
     side and a filter on them opens few files. Small files take more room than their rows need:
     where ``source_bytes`` gave too many files, the result is rewritten once more by its own size.
+    The source is kept while it is checked, dealt out and written, so its files are opened once.
     """
+    table = table.persist()
+    try:
+        return _compact(table, source_bytes, root, order, file_bytes)
+    finally:
+        table.unpersist()
+
+
+def _compact(table: DataFrame, source_bytes: int, root: str, order: Sequence[str], file_bytes: int) -> tuple[int, int]:
     spark = table.sparkSession
     expected, rows = fingerprint(table), table
     n_files = max(1, math.ceil(source_bytes / file_bytes))
