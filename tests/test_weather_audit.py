@@ -1,10 +1,13 @@
-"""The audit of landed weather files beside the cleaned layer, and line widths."""
+"""The audit of landed weather files beside the cleaned layer, line widths and the times of the feeds."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from urbanflux.functions.text import csv_tokens, csv_width
+from urbanflux.functions.timeparse import parse_bike_time, parse_weather_time
 from urbanflux.operators import weather as W
 from urbanflux.plans import jobs as J
 from urbanflux.sources import weather as SW
@@ -41,3 +44,14 @@ def test_width_is_the_number_of_fields(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "line string").select(
         "line", csv_width(F.col("line")).alias("width"), F.size(csv_tokens(F.col("line"))).alias("n")).collect()
     assert [r.line for r in rows if r.width != r.n] == [] and [r.width for r in rows[:4]] == [2, 3, 1, 2]
+
+
+def test_times_of_weather_and_bikes(spark):
+    noon = dt.datetime(2024, 2, 29, 12, 5, 9)
+    weather = {"2024-02-29T12:05:09": noon, "2024-02-29 12:05:09": noon, "2023-02-29T12:05:09": None, "2024-02-29T24:00:00": None,
+               "2024-02-29T12:05:60": None, "2024-02-29T12:05": None, "2024-02-29T12:05:09Z": None, " 2024-02-29T12:05:09": None, "": None}
+    bikes = {"2024-02-29T12-05-09Z": noon, "2024-02-29T12:05:09Z": noon, "2024-02-29T12-05:09Z": None, "2024-02-30T12-05-09Z": None,
+             "2024-02-29T12-61-09Z": None, "2024-02-29T12:05:09": None}
+    for parse, texts in ((parse_weather_time, weather), (parse_bike_time, bikes)):
+        got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse(F.col("t")).cast("string").alias("time")).collect()
+        assert {r.t: r.time for r in got} == {t: time and str(time) for t, time in texts.items()}
