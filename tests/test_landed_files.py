@@ -30,3 +30,21 @@ def test_landed_files_give_their_rows(spark, tmp_path):
         ("velos/snapshot_2026-06-01T10-00-00Z.json", 0, "a", 3), ("velos/snapshot_2026-06-01T10-00-00Z.json", 1, "b", None)]
     assert sorted(r.file_path for r in files.unreadable_documents(spark, root).collect()) == [
         "pollution/date=2026-06-02/snapshots_100000.json", "velos/snapshot_2026-06-01T11-00-00Z.json"]
+
+
+def test_large_weather_file_is_shared_out(spark, tmp_path):
+    # Made-up lines, 3 MB in all, read in blocks of 1 MB.
+    written = ['"STATION","DATE"', *(f'"07149099999","made-up line {n:07}"' for n in range(80_000))]
+    path = tmp_path / "meteo/bronze/2026/07149099999.csv"
+    path.parent.mkdir(parents=True)
+    path.write_text("\n".join(written))
+    (path.parent / "07150099999.csv").write_text("")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        lines = files.weather_file_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() >= 3
+        assert [r.line for r in sorted(lines.collect(), key=lambda r: r.line_no)] == written
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    heads = {r.file_path: r.line for r in files.weather_file_headers(spark, str(tmp_path)).collect()}
+    assert heads == {"meteo/bronze/2026/07149099999.csv": written[0]}
